@@ -84,3 +84,28 @@ def interpolate_linear(df: DataFrame, by, pos: str, col: str, out: str = "filled
 
 def row_index(df: DataFrame, by: Sequence[str], order) -> Column:
     return F.row_number().over(Window.partitionBy(*by).orderBy(order))
+
+
+def global_cumsum(df: DataFrame, order: str, cols: Sequence[str], buckets: int = 64,
+                  suffix: str = "_before") -> DataFrame:
+    """Totals of ``cols`` over all rows with a smaller ``order`` value, for a frame with
+    one row per distinct ``order`` value.
+
+    A whole-table ordered window would run in one task.  Instead the rows are
+    split into ``buckets`` value ranges at approximate quantiles, each range's
+    totals are offset by the ranges before it (a table of ``buckets`` rows),
+    and the running sum is taken within each range in parallel.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.agg(F.percentile_approx(F.col(order).cast("double"), probs, 10000).alias("b")).collect()[0]["b"] or []
+    edges = sorted(set(float(b) for b in bounds if b is not None))
+    arr = F.array(*[F.lit(e) for e in edges]) if edges else F.array().cast("array<double>")
+    d = df.withColumn("_bkt", F.size(F.filter(arr, lambda e: e < F.col(order).cast("double"))))
+    tot = d.groupBy("_bkt").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    wb = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offs = tot.select("_bkt", *[F.coalesce(F.sum(f"_t_{c}").over(wb), F.lit(0)).alias(f"_o_{c}") for c in cols])
+    w = Window.partitionBy("_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.join(F.broadcast(offs), on="_bkt")
+    for c in cols:
+        d = d.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0)))
+    return d.drop("_bkt", *[f"_o_{c}" for c in cols])
