@@ -109,3 +109,17 @@ def global_cumsum(df: DataFrame, order: str, cols: Sequence[str], buckets: int =
     for c in cols:
         d = d.withColumn(f"{c}{suffix}", F.col(f"_o_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0)))
     return d.drop("_bkt", *[f"_o_{c}" for c in cols])
+
+
+def dense_index(df: DataFrame, col: str, out: str = "idx", buckets: int = 64) -> DataFrame:
+    """Distinct values of ``col`` numbered 0..n-1 without a single-task window.
+
+    Values are spread over hash buckets, each bucket's size is offset by the
+    sizes of the buckets before it (a ``buckets``-row table), and values are
+    numbered within their bucket in parallel.
+    """
+    d = df.select(col).distinct().withColumn("_bkt", F.pmod(F.xxhash64(col), F.lit(buckets)))
+    sizes = d.groupBy("_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    offs = sizes.select("_bkt", F.coalesce(F.sum("_n").over(Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    w = Window.partitionBy("_bkt").orderBy(col)
+    return d.join(F.broadcast(offs), on="_bkt").select(col, (F.col("_off") + F.row_number().over(w) - 1).cast("int").alias(out))
