@@ -123,3 +123,19 @@ def dense_index(df: DataFrame, col: str, out: str = "idx", buckets: int = 64) ->
     offs = sizes.select("_bkt", F.coalesce(F.sum("_n").over(Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     w = Window.partitionBy("_bkt").orderBy(col)
     return d.join(F.broadcast(offs), on="_bkt").select(col, (F.col("_off") + F.row_number().over(w) - 1).cast("int").alias(out))
+
+
+def group_index(df: DataFrame, by: Sequence[str], key: str, out: str = "idx", buckets: int = 64) -> DataFrame:
+    """Number the rows of each ``by`` group 0..n-1 in a repeatable hash order of ``key``.
+
+    A group as large as a third of the table is still numbered in parallel:
+    rows are spread over hash buckets within the group, bucket sizes become
+    offsets (``buckets`` rows per group), and each bucket is numbered on its own.
+    """
+    keys = list(by)
+    d = df.withColumn("_h", F.xxhash64(key)).withColumn("_bkt", F.pmod(F.col("_h"), F.lit(buckets)))
+    sizes = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    wb = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    offs = sizes.select(*keys, "_bkt", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
+    w = Window.partitionBy(*keys, "_bkt").orderBy("_h", key)
+    return d.join(offs, on=keys + ["_bkt"]).withColumn(out, F.col("_off") + F.row_number().over(w) - 1).drop("_h", "_bkt", "_off")
