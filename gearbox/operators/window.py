@@ -59,10 +59,12 @@ def fill_forward(df: DataFrame, by, order, col: str, out: str | None = None, lim
     return df.withColumn(out or col, F.last(col, ignorenulls=True).over(w))
 
 
-def fill_backward(df: DataFrame, by, order, col: str, out: str | None = None, limit: int | None = None) -> DataFrame:
-    hi = Window.unboundedFollowing if limit is None else limit
-    w = Window.partitionBy(*_keys(by)).orderBy(order).rowsBetween(Window.currentRow, hi)
-    return df.withColumn(out or col, F.first(col, ignorenulls=True).over(w))
+def fill_backward(df: DataFrame, by, order: str, col: str, out: str | None = None, limit: int | None = None) -> DataFrame:
+    """Next non-NULL value; written as a running frame in descending order, which Spark
+    evaluates in one pass (a frame ending at unbounded following is re-evaluated per row)."""
+    lo = Window.unboundedPreceding if limit is None else -limit
+    w = Window.partitionBy(*_keys(by)).orderBy(F.desc(order)).rowsBetween(lo, Window.currentRow)
+    return df.withColumn(out or col, F.last(col, ignorenulls=True).over(w))
 
 
 def interpolate_linear(df: DataFrame, by, pos: str, col: str, out: str = "filled") -> DataFrame:
@@ -71,9 +73,10 @@ def interpolate_linear(df: DataFrame, by, pos: str, col: str, out: str = "filled
     keys = _keys(by)
     known = F.when(F.col(col).isNotNull(), F.struct(F.col(pos).alias("p"), F.col(col).alias("v")))
     before = Window.partitionBy(*keys).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = Window.partitionBy(*keys).orderBy(pos).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # the next known value as a running frame in descending order (one pass, not per row)
+    after = Window.partitionBy(*keys).orderBy(F.desc(pos)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = df.withColumn("_prev", F.last(known, ignorenulls=True).over(before)).withColumn(
-        "_next", F.first(known, ignorenulls=True).over(after)
+        "_next", F.last(known, ignorenulls=True).over(after)
     )
     frac = (F.col(pos) - F.col("_prev.p")) / (F.col("_next.p") - F.col("_prev.p"))
     val = F.when(F.col(col).isNotNull(), F.col(col)).otherwise(

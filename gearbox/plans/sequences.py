@@ -26,9 +26,8 @@ def sequence_stats(seqs: DataFrame, motif: str, alphabet: Sequence[str] = NUCLEO
     s = F.upper(F.col(col))
     counts = F.create_map(*[x for ch in alphabet for x in (F.lit(ch), _count_char(s, ch))])
     known = sum((_count_char(s, ch) for ch in alphabet), F.lit(0))
-    m = len(motif)
-    starts = F.when(F.length(s) >= m, F.sequence(F.lit(1), F.length(s) - m + 1)).otherwise(F.array().cast("array<int>"))
-    overlapping = F.size(F.filter(starts, lambda i: F.substring(s, i, m) == F.lit(motif.upper())))
+    # a zero-width look-ahead matches at every start position, so overlaps are counted
+    overlapping = F.regexp_count(s, F.lit(f"(?={_escape(motif.upper())})"))
     gc = _count_char(s, "G") + _count_char(s, "C")
     return seqs.select(
         key,
