@@ -19,8 +19,10 @@ def _norm(v):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
         return tuple(_norm(x) for x in v.tolist())
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _norm(v.item())
     return v
 
 
