@@ -43,7 +43,8 @@ def item_similarity(ratings: DataFrame) -> DataFrame:
 
 def rating_item_similarity(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     sims = item_similarity(latest_ratings(spark, base_dir))
-    w = Window.partitionBy("i").orderBy(F.desc("sim"), F.asc("j"))
+    # rounding only for ordering: sums in a different order must not break exact ties
+    w = Window.partitionBy("i").orderBy(F.desc(F.round("sim", 12)), F.asc("j"))
     return sims.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k).select(
         F.col("i").alias("item_key"), "rank", F.col("j").alias("other_item"), "sim", "support"
     )
