@@ -16,13 +16,13 @@ from gearbox.plans.common import table
 
 
 def latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each owner's latest rating of each item (ties: larger rating_id), NULL ratings dropped,
-    with the rating centred on the owner's mean."""
-    r = table(spark, base_dir, "owner_ratings")
+    """Each owner's latest rating of each item (ties: larger rating_id), with the rating
+    centred on the owner's mean.  A NULL rating is missing data: it is dropped before
+    the latest rating is chosen."""
+    r = table(spark, base_dir, "owner_ratings").where(F.col("rating").isNotNull())
     picked = r.groupBy("owner_id", "item_key").agg(
         F.max_by(F.struct("rating", "rating_id"), F.struct("rated_ts", "rating_id")).alias("_r")
     ).select("owner_id", "item_key", F.col("_r.rating").alias("rating"), F.col("_r.rating_id").alias("rating_id"))
-    picked = picked.where(F.col("rating").isNotNull())
     return picked.withColumn("c", F.col("rating") - F.avg("rating").over(Window.partitionBy("owner_id")))
 
 
