@@ -123,7 +123,7 @@ def symptom_factory_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
     cells = c.join(v, on="vin_sk").groupBy("symp_class", "fctry_cd").agg(F.count(F.lit(1)).alias("o"))
     rows = cells.groupBy("symp_class").agg(F.sum("o").alias("r"))
     cols = cells.groupBy("fctry_cd").agg(F.sum("o").alias("k"))
-    j = cells.join(F.broadcast(rows), on="symp_class").join(F.broadcast(cols), on="fctry_cd")
+    j = cells.join(broadcast_if_small(rows), on="symp_class").join(broadcast_if_small(cols), on="fctry_cd")
     s = j.agg(
         F.sum("o").cast("bigint").alias("n"),
         F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("k"))).alias("_q"),
@@ -183,13 +183,17 @@ def amount_bootstrap(spark: SparkSession, base_dir: str, replicates: int = 1000,
 
 def factory_permutation_test(spark: SparkSession, base_dir: str, a: str = GROUP_A, b: str = GROUP_B,
                              replicates: int = 10000, seed: int = 20170630) -> DataFrame:
-    """Monte-Carlo permutation test of mean_a - mean_b (one-sided).
+    return permutation_test_values(factory_amounts(spark, base_dir), a, b, replicates, seed)
+
+
+def permutation_test_values(values: DataFrame, a: str, b: str, replicates: int = 10000, seed: int = 20170630) -> DataFrame:
+    """Monte-Carlo permutation test of mean_a - mean_b (one-sided) over ``values(g, x)``.
 
     Each pooled copy of a value joins group a with probability n_a / N; given
     the realised size the assignment is a uniform random relabelling, so this
     samples the permutation distribution without gathering the pool in one task.
     """
-    v = factory_amounts(spark, base_dir).where(F.col("g").isin(a, b))
+    v = values.where(F.col("g").isin(a, b))
     s = v.agg(
         F.count_if(F.col("g") == a).alias("n_a"), F.count_if(F.col("g") == b).alias("n_b"),
         F.avg(F.when(F.col("g") == a, F.col("x"))).alias("ma"), F.avg(F.when(F.col("g") == b, F.col("x"))).alias("mb"),
@@ -203,12 +207,11 @@ def factory_permutation_test(spark: SparkSession, base_dir: str, a: str = GROUP_
     diff = F.col("swx") / F.col("sw") - (F.col("tot") - F.col("swx")) / (n - F.col("sw"))
     obs = F.col("ma") - F.col("mb")
     valid = (F.col("sw") > 0) & (F.col("sw") < n)
-    out = j.agg(
+    return j.agg(
         F.first("n_a").cast("bigint").alias("n_a"), F.first("n_b").cast("bigint").alias("n_b"),
         F.first(obs).alias("observed"),
         (F.sum(F.when(valid & (diff >= obs - 1e-9 * F.abs(obs)), 1).otherwise(0)) / F.count_if(valid)).alias("p_value"),
     )
-    return out
 
 
 def mileage_ecdf(spark: SparkSession, base_dir: str, alpha: float = 0.05) -> DataFrame:

@@ -241,7 +241,7 @@ def claim_amount_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )
-    j = vals.join(F.broadcast(q.select("part_family", "_lo", "_hi")), on="part_family")
+    j = vals.join(broadcast_if_small(q.select("part_family", "_lo", "_hi")), on="part_family")
     w = j.groupBy("part_family").agg(
         F.min(F.when(F.col("amt") >= F.col("_lo"), F.col("amt"))).alias("low_whisker"),
         F.max(F.when(F.col("amt") <= F.col("_hi"), F.col("amt"))).alias("high_whisker"),
@@ -476,7 +476,7 @@ def symptom_model_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("n").cast("bigint").alias("n"), "gm",
     )
     totals = cube.where(F.col("gm") == 1).select("symp_class", F.col("n").alias("_rt"))
-    return cube.join(F.broadcast(totals), on="symp_class").select(
+    return cube.join(broadcast_if_small(totals), on="symp_class").select(
         "symp_class", "mdl_nm", "n", (F.col("n") / F.col("_rt")).cast("double").alias("row_share")
     )
 
