@@ -19,3 +19,100 @@ def read_fasta(spark: SparkSession, path: str) -> DataFrame:
         header.alias("description"),
         F.regexp_replace(body, r"\s+", "").alias("seq"),
     )
+
+
+def read_csv(spark: SparkSession, path: str, schema=None, sep: str = ",", null_values: str = "",
+             header: bool = True, bad_records: str | None = "_corrupt") -> DataFrame:
+    """Delimited text (gzip is read transparently) with a declared schema; malformed lines
+    land in a ``_corrupt`` column instead of failing the read.  Without a schema every
+    column is read as text (no inference pass)."""
+    r = spark.read.option("header", header).option("sep", sep).option("nullValue", null_values)
+    if schema is not None:
+        if bad_records:
+            from pyspark.sql import types as T
+
+            schema = T.StructType(list(schema.fields) + [T.StructField(bad_records, T.StringType())])
+            r = r.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", bad_records)
+        r = r.schema(schema)
+    return r.csv(path)
+
+
+def read_many(spark: SparkSession, pattern: str, fmt: str = "csv", tag_col: str = "source", **options) -> DataFrame:
+    """One glob scan over many files, each row tagged with its file's stem (no per-file loop)."""
+    df = spark.read.format(fmt).options(**options).load(pattern)
+    name = F.col("_metadata.file_name")
+    return df.withColumn(tag_col, F.regexp_replace(name, r"\.[^.]*$", ""))
+
+
+def read_common_columns(spark: SparkSession, paths: list[str], fmt: str = "parquet") -> DataFrame:
+    """Extracts whose schemas drift: keep only the columns every file shares, stacked by name."""
+    frames = [spark.read.format(fmt).load(p) for p in paths]
+    common = [c for c in frames[0].columns if all(c in f.columns for f in frames[1:])]
+    out = frames[0].select(*common)
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*common))
+    return out
+
+
+def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
+    """JSON lines (gzip allowed) with a declared schema; broken lines are dropped."""
+    return spark.read.schema(schema).option("mode", "DROPMALFORMED").json(path)
+
+
+def read_text(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
+    """One row per line, or one row per file with its path when ``whole``."""
+    df = spark.read.text(path, wholetext=whole)
+    return df.withColumn("path", F.col("_metadata.file_path")) if whole else df
+
+
+def read_records(spark: SparkSession, path: str, sep: str = ":") -> DataFrame:
+    """Blank-line-separated records of ``key<sep> value`` lines as one map per record."""
+    raw = spark.read.option("lineSep", "\n\n").text(path).where(F.length(F.trim("value")) > 0)
+    lines = F.filter(F.split(F.trim("value"), "\n"), lambda s: F.instr(s, sep) > 0)
+    entries = F.transform(lines, lambda s: F.struct(
+        F.trim(F.substring_index(s, sep, 1)).alias("key"),
+        F.trim(F.substr(s, F.instr(s, sep) + 1)).alias("value"),
+    ))
+    return raw.select(F.map_from_entries(entries).alias("record"))
+
+
+def read_archives(spark: SparkSession, pattern: str, member_suffix: str = ".csv", sep: str = ",") -> DataFrame:
+    """Rows of delimited members inside many zip archives: archives are listed by Spark
+    (``binaryFile``) and each one is opened inside a task."""
+    import io
+    import zipfile
+
+    import pandas as pd
+
+    def unzip(batches):
+        for b in batches:
+            for path, content in zip(b["path"], b["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    for name in z.namelist():
+                        if not name.endswith(member_suffix):
+                            continue
+                        text = z.read(name).decode("utf-8")
+                        lines = text.splitlines()
+                        if not lines:
+                            continue
+                        header = lines[0].split(sep)
+                        rows = [ln.split(sep) for ln in lines[1:] if ln]
+                        yield pd.DataFrame({"archive": path, "member": name,
+                                            "fields": [dict(zip(header, r)) for r in rows]})
+
+    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    return files.mapInPandas(unzip, schema="archive string, member string, fields map<string,string>")
+
+
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None,
+                  files: int | None = None) -> None:
+    """Columnar write with an optional range layout: rows are range-partitioned and sorted
+    on ``sort_by`` so readers can skip row groups by min/max statistics."""
+    out = df
+    if sort_by:
+        out = out.repartitionByRange(files, *sort_by) if files else out.repartitionByRange(*sort_by)
+        out = out.sortWithinPartitions(*sort_by)
+    w = out.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
