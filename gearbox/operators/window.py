@@ -142,3 +142,31 @@ def group_index(df: DataFrame, by: Sequence[str], key: str, out: str = "idx", bu
     offs = sizes.select(*keys, "_bkt", F.coalesce(F.sum("_n").over(wb), F.lit(0)).alias("_off"))
     w = Window.partitionBy(*keys, "_bkt").orderBy("_h", key)
     return d.join(offs, on=keys + ["_bkt"]).withColumn(out, F.col("_off") + F.row_number().over(w) - 1).drop("_h", "_bkt", "_off")
+
+
+def percent_of_total(df: DataFrame, cols: Sequence[str], by=None) -> DataFrame:
+    """Share of the column total (per group when ``by`` is given); totals are aggregated
+    and joined back rather than computed in an unpartitioned window."""
+    keys = _keys(by) if by is not None else []
+    tot = df.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    j = df.crossJoin(F.broadcast(tot)) if not keys else df.join(tot, on=keys)
+    for c in cols:
+        j = j.withColumn(f"{c}_share", F.col(c) / F.col(f"_t_{c}"))
+    return j.drop(*[f"_t_{c}" for c in cols])
+
+
+def pct_change(df: DataFrame, by, order, col: str, n: int = 1) -> DataFrame:
+    """Absolute and relative change from ``n`` rows earlier; NULL ratio on a zero base."""
+    w = Window.partitionBy(*_keys(by)).orderBy(order)
+    prev = F.lag(col, n).over(w)
+    return df.withColumn(f"{col}_diff", F.col(col) - prev).withColumn(f"{col}_pct", F.try_divide(F.col(col) - prev, prev))
+
+
+def waterfall(df: DataFrame, order: str, amount: str, label: str) -> DataFrame:
+    """Start and end level of each step plus a final total row (steps in ``order``)."""
+    w = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    steps = df.select(label, order, amount, F.coalesce(F.sum(amount).over(w), F.lit(0)).alias("start"))
+    steps = steps.withColumn("end", F.col("start") + F.col(amount))
+    total = df.agg(F.lit("Total").alias(label), F.max(order).alias(order), F.sum(amount).alias(amount))
+    total = total.select(label, (F.col(order) + 1).alias(order), amount, F.lit(0).alias("start"), F.col(amount).alias("end"))
+    return steps.unionByName(total)
