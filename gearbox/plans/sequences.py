@@ -43,3 +43,27 @@ def sequence_stats(seqs: DataFrame, motif: str, alphabet: Sequence[str] = NUCLEO
 
 def _escape(text: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in text)
+
+
+def complement_and_translate(seqs: DataFrame, col: str = "seq") -> DataFrame:
+    """Complement, reverse complement and RNA transcription of each sequence."""
+    s = F.upper(F.col(col))
+    comp = F.translate(s, "ACGT", "TGCA")
+    return seqs.select("*", comp.alias("complement"), F.reverse(comp).alias("reverse_complement"),
+                       F.translate(s, "T", "U").alias("rna"))
+
+
+def hamming(a: str, b: str) -> F.Column:
+    """Positions where two equal-length sequences differ (NULL when lengths differ)."""
+    x, y = F.col(a), F.col(b)
+    pos = F.sequence(F.lit(1), F.greatest(F.length(x), F.lit(1)))
+    diff = F.size(F.filter(pos, lambda i: F.substring(x, i, 1) != F.substring(y, i, 1)))
+    return F.when(F.length(x) == F.length(y), F.when(F.length(x) == 0, F.lit(0)).otherwise(diff))
+
+
+def anagram_groups(words: DataFrame, col: str = "word") -> DataFrame:
+    """Words with the same sorted letters, in groups of two or more distinct words."""
+    key = F.array_join(F.array_sort(F.split(F.lower(F.col(col)), "")), "")
+    g = words.select(F.lower(F.col(col)).alias("w"), key.alias("key")).distinct().groupBy("key").agg(
+        F.array_sort(F.collect_list("w")).alias("words"))
+    return g.where(F.size("words") >= 2)
