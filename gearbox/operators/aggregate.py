@@ -137,3 +137,22 @@ def box_stats(df: DataFrame, by, col: str) -> DataFrame:
                              F.max(F.when(F.col("_x") <= F.col("_hi"), F.col("_x"))).alias("high_whisker"),
                              F.count_if((F.col("_x") < F.col("_lo")) | (F.col("_x") > F.col("_hi"))).alias("outliers"))
     return q.drop("_lo", "_hi").join(w, on=keys)
+
+
+def vif_prune(df: DataFrame, cols: Sequence[str], threshold: float = 10.0) -> tuple[list[str], dict[str, float]]:
+    """Drop the column with the highest variance inflation factor until none exceeds
+    ``threshold``.  The correlation matrix comes from one aggregation; only the small
+    matrix inverse runs locally.  Returns the kept columns and their final factors."""
+    import numpy as np
+
+    c = corr_matrix(df, cols).collect()
+    r = {(x.var_a, x.var_b): x.corr for x in c}
+    keep = list(cols)
+    while len(keep) > 1:
+        m = np.array([[1.0 if a == b else r[(a, b)] for b in keep] for a in keep])
+        vif = np.diag(np.linalg.pinv(m))
+        worst = int(np.argmax(vif))
+        if vif[worst] <= threshold:
+            return keep, dict(zip(keep, vif.tolist()))
+        keep.pop(worst)
+    return keep, {keep[0]: 1.0} if keep else {}

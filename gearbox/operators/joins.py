@@ -38,3 +38,24 @@ def semi_join(df: DataFrame, right: DataFrame, on) -> DataFrame:
 
 def anti_join(df: DataFrame, right: DataFrame, on) -> DataFrame:
     return df.join(right, on=on, how="left_anti")
+
+
+def align(left: DataFrame, right: DataFrame, keys, col: str, op: str = "+", out: str = "result") -> DataFrame:
+    """Arithmetic aligned on labels: a full outer join on ``keys``; unmatched labels give
+    NULL and repeated labels multiply, as label-aligned arithmetic does."""
+    l = left.select(*keys, F.col(col).alias("_l"))
+    r = right.select(*keys, F.col(col).alias("_r"))
+    expr = {"+": F.col("_l") + F.col("_r"), "-": F.col("_l") - F.col("_r"), "*": F.col("_l") * F.col("_r"),
+            "/": F.try_divide(F.col("_l"), F.col("_r"))}[op]
+    return l.join(r, on=list(keys), how="full").select(*keys, expr.alias(out))
+
+
+def tag_holidays(df: DataFrame, date_col: str, calendar: DataFrame, offsets=(0,), name_col: str = "holiday") -> DataFrame:
+    """Label dates on or near a holiday: the calendar ``(date, holiday)`` is exploded over
+    the offsets (days from the holiday) and joined, broadcast when small."""
+    cal = calendar.select(F.col("date").alias("_h"), F.col(name_col).alias("_name"))
+    cal = cal.select(F.explode(F.array(*[F.lit(o) for o in offsets])).alias("holiday_offset"), "_h", "_name")
+    cal = cal.select(F.date_add("_h", F.col("holiday_offset")).alias(date_col), F.col("_name").alias(name_col), "holiday_offset")
+    near = cal.groupBy(date_col).agg(F.min_by(F.struct(name_col, "holiday_offset"), F.abs("holiday_offset")).alias("_t"))
+    return df.join(broadcast_if_small(near), on=date_col, how="left").select(
+        *df.columns, F.col(f"_t.{name_col}").alias(name_col), F.col("_t.holiday_offset").alias("holiday_offset"))

@@ -92,7 +92,7 @@ def holt_winters(y: np.ndarray, season: int = 12, horizon: int = 12):
 
 def seasonal_ar_fit(y: np.ndarray, p: int, d: int, P: int, D: int, season: int = 12):
     """Seasonal ARIMA(p, d, 0)(P, D, 0)_s by conditional least squares on the differenced
-    series. Returns (coefficients, sigma2, aic, n_obs, forecasts function)."""
+    series.  Returns ``(coefficients, lags, sigma2, aic, n_obs)`` or None when too short."""
     z = y.astype(float)
     for _ in range(D):
         z = z[season:] - z[:-season]
@@ -119,7 +119,6 @@ def seasonal_ar_fit(y: np.ndarray, p: int, d: int, P: int, D: int, season: int =
 def seasonal_ar_forecast(y: np.ndarray, fit, d: int, D: int, horizon: int, season: int = 12, level: float = 0.95):
     """Point forecasts and normal prediction intervals, integrating the differences back."""
     beta, lags, sigma2, _, _ = fit
-    # build the full operator: y_t expressed through differenced AR recursion via simulation of psi weights
     hist = list(y.astype(float))
     # differencing polynomial coefficients (1 - B)^d (1 - B^s)^D
     poly = np.array([1.0])
@@ -151,3 +150,23 @@ def seasonal_ar_forecast(y: np.ndarray, fit, d: int, D: int, horizon: int, seaso
 
 def series_frame(pdf: pd.DataFrame) -> np.ndarray:
     return pdf.sort_values("month")["y"].to_numpy(float)
+
+
+def pacf_from_acf(r: np.ndarray) -> np.ndarray:
+    """Partial autocorrelations from autocorrelations r[1..K] by Durbin-Levinson."""
+    K = len(r)
+    out = np.full(K, np.nan)
+    phi = np.zeros((K + 1, K + 1))
+    for k in range(1, K + 1):
+        if k == 1:
+            phi[1, 1] = r[0]
+        else:
+            num = r[k - 1] - sum(phi[k - 1, j] * r[k - 1 - j] for j in range(1, k))
+            den = 1 - sum(phi[k - 1, j] * r[j - 1] for j in range(1, k))
+            if den == 0:
+                break
+            phi[k, k] = num / den
+            for j in range(1, k):
+                phi[k, j] = phi[k - 1, j] - phi[k, k] * phi[k - 1, k - j]
+        out[k - 1] = phi[k, k]
+    return out

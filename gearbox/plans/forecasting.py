@@ -220,3 +220,16 @@ def claims_sarima(spark: SparkSession, base_dir: str, order=(1, 1, 0, 1), horizo
     s = _series(spark, base_dir).select("mdl_nm", "month", "y")
     return s.groupBy("mdl_nm").applyInPandas(
         fit, schema="mdl_nm string, h int, month date, forecast double, lo double, hi double, sigma2 double, aic double")
+
+
+def monthly_claims_pacf(spark: SparkSession, base_dir: str, lags: int = 24) -> DataFrame:
+    """Partial autocorrelation per model from its autocorrelations (Durbin-Levinson on the
+    per-model row of lags, a bounded computation)."""
+    acf = monthly_claims_acf(spark, base_dir, lags)
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("lag")
+        p = ts.pacf_from_acf(pdf["acf"].to_numpy(float))
+        return pd.DataFrame({"mdl_nm": pdf["mdl_nm"].iloc[0], "lag": pdf["lag"].to_numpy(), "pacf": p})
+
+    return acf.groupBy("mdl_nm").applyInPandas(fit, schema="mdl_nm string, lag int, pacf double")

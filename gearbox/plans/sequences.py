@@ -67,3 +67,28 @@ def anagram_groups(words: DataFrame, col: str = "word") -> DataFrame:
     g = words.select(F.lower(F.col(col)).alias("w"), key.alias("key")).distinct().groupBy("key").agg(
         F.array_sort(F.collect_list("w")).alias("words"))
     return g.where(F.size("words") >= 2)
+
+
+# The standard genetic code: DNA codon -> amino acid letter ('*' marks a stop codon).
+GENETIC_CODE = {
+    "TTT": "F", "TTC": "F", "TTA": "L", "TTG": "L", "CTT": "L", "CTC": "L", "CTA": "L", "CTG": "L",
+    "ATT": "I", "ATC": "I", "ATA": "I", "ATG": "M", "GTT": "V", "GTC": "V", "GTA": "V", "GTG": "V",
+    "TCT": "S", "TCC": "S", "TCA": "S", "TCG": "S", "CCT": "P", "CCC": "P", "CCA": "P", "CCG": "P",
+    "ACT": "T", "ACC": "T", "ACA": "T", "ACG": "T", "GCT": "A", "GCC": "A", "GCA": "A", "GCG": "A",
+    "TAT": "Y", "TAC": "Y", "TAA": "*", "TAG": "*", "CAT": "H", "CAC": "H", "CAA": "Q", "CAG": "Q",
+    "AAT": "N", "AAC": "N", "AAA": "K", "AAG": "K", "GAT": "D", "GAC": "D", "GAA": "E", "GAG": "E",
+    "TGT": "C", "TGC": "C", "TGA": "*", "TGG": "W", "CGT": "R", "CGC": "R", "CGA": "R", "CGG": "R",
+    "AGT": "S", "AGC": "S", "AGA": "R", "AGG": "R", "GGT": "G", "GGC": "G", "GGA": "G", "GGG": "G",
+}
+
+
+def translate_codons(seqs: DataFrame, col: str = "seq") -> DataFrame:
+    """Protein translation of each sequence in frame 1 (unknown codons give ``X``), and the
+    pieces between stop codons."""
+    code = F.create_map(*[x for k, v in GENETIC_CODE.items() for x in (F.lit(k), F.lit(v))])
+    s = F.upper(F.col(col))
+    n = F.floor(F.length(s) / 3).cast("int")
+    starts = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    aa = F.transform(starts, lambda i: F.coalesce(F.element_at(code, F.substring(s, i * 3 + 1, 3)), F.lit("X")))
+    protein = F.array_join(aa, "")
+    return seqs.select("*", protein.alias("protein"), F.filter(F.split(protein, r"\*"), lambda p: p != "").alias("peptides"))

@@ -389,3 +389,10 @@ def part_binomial_test(spark: SparkSession, base_dir: str, code: str = "TSSW", p
     )
     return g.select("mdl_nm", "sold", "failed", (F.col("failed") / F.col("sold")).alias("rate"),
                     dist.binomial_upper_tail(F.col("failed"), F.col("sold"), F.lit(p)).alias("p_value"))
+
+
+def claim_amount_distribution_fits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normal, Rayleigh and gamma fits of claim amounts per part family."""
+    from gearbox.operators.distfit import fit_distribution
+
+    return fit_distribution(family_amounts(spark, base_dir), "x", "part_family")
