@@ -170,3 +170,71 @@ def pacf_from_acf(r: np.ndarray) -> np.ndarray:
                 phi[k, j] = phi[k - 1, j] - phi[k, k] * phi[k - 1, k - j]
         out[k - 1] = phi[k, k]
     return out
+
+
+def lowess(x: np.ndarray, y: np.ndarray, frac: float = 2 / 3, iterations: int = 3) -> np.ndarray:
+    """Locally weighted linear regression with tricube weights and bisquare robustness steps."""
+    n = len(x)
+    r = max(2, int(np.ceil(frac * n)))
+    order = np.argsort(x, kind="mergesort")
+    xs, ys = x[order], y[order]
+    fit = np.zeros(n)
+    robust = np.ones(n)
+    for _ in range(iterations + 1):
+        for i in range(n):
+            d = np.abs(xs - xs[i])
+            h = np.sort(d)[r - 1]
+            w = np.clip(1 - (d / h) ** 3, 0, 1) ** 3 if h > 0 else (d == 0).astype(float)
+            w = w * robust
+            sw = w.sum()
+            mx, my = (w * xs).sum() / sw, (w * ys).sum() / sw
+            vx = (w * (xs - mx) ** 2).sum()
+            b = (w * (xs - mx) * (ys - my)).sum() / vx if vx > 0 else 0.0
+            fit[i] = my + b * (xs[i] - mx)
+        resid = ys - fit
+        s = np.median(np.abs(resid))
+        if s == 0:
+            break
+        u = resid / (6 * s)
+        robust = np.clip(1 - u ** 2, 0, 1) ** 2
+    out = np.empty(n)
+    out[order] = fit
+    return out
+
+
+def gauss_newton(f, x: np.ndarray, y: np.ndarray, p0: np.ndarray, iterations: int = 100):
+    """Non-linear least squares by damped Gauss-Newton with a numerical Jacobian.
+    Returns ``(parameters, residual sum of squares, converged)``."""
+    p = np.asarray(p0, float)
+    lam = 1e-3
+    sse = float(((y - f(x, p)) ** 2).sum())
+    for _ in range(iterations):
+        r = y - f(x, p)
+        J = np.empty((len(x), len(p)))
+        for j in range(len(p)):
+            h = 1e-6 * max(1.0, abs(p[j]))
+            q = p.copy()
+            q[j] += h
+            J[:, j] = (f(x, q) - f(x, p)) / h
+        A = J.T @ J
+        step = np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), J.T @ r)
+        q = p + step
+        new = float(((y - f(x, q)) ** 2).sum())
+        if new < sse:
+            done = abs(sse - new) <= 1e-12 * max(sse, 1e-300)
+            p, sse, lam = q, new, lam / 10
+            if done or np.all(np.abs(step) <= 1e-10 * (np.abs(p) + 1e-10)):
+                return p, sse, True
+        else:
+            lam *= 10
+            if lam > 1e10:
+                return p, sse, False
+    return p, sse, False
+
+
+# Model families offered to the per-group curve fit.
+CURVES = {
+    "exponential": (lambda x, p: p[0] * np.exp(p[1] * x), ("a", "b")),
+    "power": (lambda x, p: p[0] * np.power(x, p[1]), ("a", "b")),
+    "logistic": (lambda x, p: p[0] / (1 + np.exp(-p[1] * (x - p[2]))), ("k", "r", "x0")),
+}

@@ -490,8 +490,9 @@ def claims_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """Dimensions get dense surrogate keys from a hash-partitioned ``dense_rank``-free scheme:
-    ``xxhash64`` of the natural key, stable across runs and computed without a global sort."""
+    """Dimension tables for vehicles, dealers and parts referenced by current claims, and the
+    claim fact linked to them.  Surrogate keys are ``xxhash64`` of the natural key: stable
+    across runs and computed row by row, with no global sort or numbering pass."""
     claims = _cur(spark, base_dir, "vin_sk", "dealer_cd", "fail_part_no", "ro_date", "ro_mileage", "claim_amt", "labor_hrs")
     veh = table(spark, base_dir, "vehicles").select("vin_sk", "vin", "mdl_yr", model_name().alias("mdl_nm"), "fctry_cd", "trim_lvl")
     dealers = table(spark, base_dir, "dealers").select("dealer_cd", "dealer_nm", "city", "state_cd", "zone_cd")

@@ -116,3 +116,20 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def parse_series_payloads(payloads: DataFrame, col: str = "payload") -> DataFrame:
+    """Stored statistics-API responses (``Results.series[].data[]`` with year, period M01-M13
+    and value) to ``(series_id, month, value)``; annual averages (M13) are dropped."""
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("Results", T.StructType([T.StructField("series", T.ArrayType(T.StructType([
+        T.StructField("seriesID", T.StringType()),
+        T.StructField("data", T.ArrayType(T.StructType([T.StructField("year", T.StringType()), T.StructField("period", T.StringType()),
+                                                        T.StructField("value", T.StringType())]))),
+    ])))]))])
+    s = payloads.select(F.explode(F.from_json(F.col(col), schema)["Results"]["series"]).alias("s"))
+    d = s.select(F.col("s.seriesID").alias("series_id"), F.explode("s.data").alias("d"))
+    d = d.where(F.col("d.period").rlike("^M(0[1-9]|1[0-2])$"))
+    return d.select("series_id", F.make_date(F.col("d.year").cast("int"), F.substring("d.period", 2, 2).cast("int"), F.lit(1)).alias("month"),
+                    F.regexp_replace("d.value", ",", "").try_cast("double").alias("value"))
