@@ -133,3 +133,49 @@ def parse_series_payloads(payloads: DataFrame, col: str = "payload") -> DataFram
     d = d.where(F.col("d.period").rlike("^M(0[1-9]|1[0-2])$"))
     return d.select("series_id", F.make_date(F.col("d.year").cast("int"), F.substring("d.period", 2, 2).cast("int"), F.lit(1)).alias("month"),
                     F.regexp_replace("d.value", ",", "").try_cast("double").alias("value"))
+
+
+def read_workbooks(spark: SparkSession, pattern: str, sheet: int = 1) -> DataFrame:
+    """Cell values of many ``.xlsx`` workbooks as ``(path, row, col, value)``: files are
+    listed by Spark and each workbook is unpacked inside a task (shared strings resolved,
+    numbers and inline strings kept as text)."""
+    import io
+    import re
+    import zipfile
+    import xml.etree.ElementTree as ET
+
+    import pandas as pd
+
+    ns = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+
+    def col_index(ref: str) -> int:
+        letters = re.match(r"[A-Z]+", ref).group(0)
+        n = 0
+        for ch in letters:
+            n = n * 26 + (ord(ch) - 64)
+        return n
+
+    def cells(batches):
+        for b in batches:
+            out = []
+            for path, content in zip(b["path"], b["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as z:
+                    shared = []
+                    if "xl/sharedStrings.xml" in z.namelist():
+                        root = ET.fromstring(z.read("xl/sharedStrings.xml"))
+                        shared = ["".join(t.text or "" for t in si.iter(f"{{{ns['m']}}}t")) for si in root.findall("m:si", ns)]
+                    root = ET.fromstring(z.read(f"xl/worksheets/sheet{sheet}.xml"))
+                    for c in root.iter(f"{{{ns['m']}}}c"):
+                        ref, kind = c.get("r"), c.get("t")
+                        v = c.find("m:v", ns)
+                        if kind == "s" and v is not None:
+                            val = shared[int(v.text)]
+                        elif kind == "inlineStr":
+                            val = "".join(t.text or "" for t in c.iter(f"{{{ns['m']}}}t"))
+                        else:
+                            val = v.text if v is not None else None
+                        out.append((path, int(re.search(r"\d+", ref).group(0)), col_index(ref), val))
+            yield pd.DataFrame(out, columns=["path", "row", "col", "value"])
+
+    files = spark.read.format("binaryFile").load(pattern).select("path", "content")
+    return files.mapInPandas(cells, schema="path string, row int, col int, value string")

@@ -53,3 +53,20 @@ def test_read_records_and_archives(spark):
         f.write(buf.getvalue())
     rows = read_archives(spark, os.path.join(d, "*.zip")).collect()
     assert sorted(r.fields["amt"] for r in rows) == ["10", "20"]
+
+
+def test_read_workbooks(spark):
+    from gearbox.sources.files import read_workbooks
+
+    d = _tmp()
+    # a minimal made-up workbook: one shared string, one number, one inline string
+    sheet = ('<?xml version="1.0"?><worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1"><v>42.5</v></c></row>'
+             '<row r="2"><c r="A2" t="inlineStr"><is><t>Brisk</t></is></c></row></sheetData></worksheet>')
+    strings = ('<?xml version="1.0"?><sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
+               '<si><t>Model</t></si></sst>')
+    with zipfile.ZipFile(os.path.join(d, "w.xlsx"), "w") as z:
+        z.writestr("xl/worksheets/sheet1.xml", sheet)
+        z.writestr("xl/sharedStrings.xml", strings)
+    got = sorted((r.row, r.col, r.value) for r in read_workbooks(spark, os.path.join(d, "*.xlsx")).collect())
+    assert got == [(1, 1, "Model"), (1, 2, "42.5"), (2, 1, "Brisk")]
