@@ -145,7 +145,8 @@ def run_claims_upsert(spark: SparkSession, source: str, log: str, checkpoint: st
 
 
 def current_table(spark: SparkSession, log: str) -> DataFrame:
-    d = spark.read.schema(SCHEMAS["claims"]).parquet(log)
+    """Latest revision per claim over the change log (the batch folders are dropped)."""
+    d = spark.read.schema(SCHEMAS["claims"]).parquet(log).select(*SCHEMAS["claims"].fieldNames())
     return latest_per_key(d, "clm_sk", "clm_version")
 
 
