@@ -95,3 +95,12 @@ def test_ingest_quarantines_and_reruns_identically(spark, sf001):
     good2, bad2 = etl.ingest_claims(spark, sf001, root)
     again = sorted(tuple(r) for r in good2.select("clm_sk", "clm_version", "claim_amt", "ro_month").collect())
     assert again == first and bad2.count() == n_bad
+
+
+def test_csv_export_round_trip_leaves_shared_schema_alone(spark, sf0001):
+    from gearbox.sources.tables import SCHEMAS
+
+    before = SCHEMAS["claims"].fieldNames()
+    manifest = etl.export_claims_csv(spark, sf0001, os.path.join(tempfile.mkdtemp(prefix="run-"), "csv"))
+    assert SCHEMAS["claims"].fieldNames() == before
+    assert manifest.agg(F.sum("rows")).first()[0] > 0
