@@ -510,3 +510,38 @@ def normalize_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]
         .select("clm_sk", "vehicle_key", "dealer_key", "part_key", "ro_date", "ro_mileage", "claim_amt", "labor_hrs")
     )
     return {"dim_vehicle": dim_vehicle, "dim_dealer": dim_dealer, "dim_part": dim_part, "claim_fact": fact}
+
+
+def claims_per_thousand_by_mis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Claims per thousand vehicles at risk by months in service, per model year and model.
+
+    Months in service count calendar months from the sale month.  A vehicle is
+    at risk at month m when the data cut (latest repair date) is at least m
+    months after its sale; claims are current, non-campaign claims on sold
+    vehicles repaired on or after the sale.  Exposure is a reverse running sum
+    over months of the vehicles' last observable month, so no vehicle is
+    expanded into one row per month.
+    """
+    cohort = ["mdl_yr", "mdl_nm"]
+
+    def mis(d):
+        return (F.year(d) - F.year("retail_sale_date")) * 12 + F.month(d) - F.month("retail_sale_date")
+
+    cut = table(spark, base_dir, "claims").agg(F.max("ro_date").alias("cut"))
+    veh = table(spark, base_dir, "vehicles").where(is_sold()).select("vin_sk", "mdl_yr", model_name().alias("mdl_nm"), "retail_sale_date")
+    veh = veh.crossJoin(F.broadcast(cut)).where(F.col("retail_sale_date") <= F.col("cut"))
+    last = veh.groupBy(*cohort, mis(F.col("cut")).alias("mis")).agg(F.count(F.lit(1)).alias("leaving"))
+    w = Window.partitionBy(*cohort).orderBy(F.desc("mis")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    span = last.groupBy(*cohort).agg(F.max("mis").alias("hi"))
+    grid = span.select(*cohort, F.explode(F.sequence(F.lit(0), F.col("hi"))).alias("mis"))
+    exposure = grid.join(last, on=cohort + ["mis"], how="left").withColumn(
+        "at_risk", F.sum(F.coalesce("leaving", F.lit(0))).over(w)).drop("leaving")
+    claims = current_claims(table(spark, base_dir, "claims").select("clm_sk", "clm_version", "vin_sk", "ro_date", "camp_sk"))
+    c = claims.where(F.col("camp_sk") <= 0).join(veh.select("vin_sk", *cohort, "retail_sale_date"), on="vin_sk").where(
+        F.col("ro_date") >= F.col("retail_sale_date")).groupBy(*cohort, mis(F.col("ro_date")).alias("mis")).agg(
+        F.count(F.lit(1)).alias("claims"))
+    out = exposure.join(c, on=cohort + ["mis"], how="left").withColumn("claims", F.coalesce("claims", F.lit(0)).cast("bigint"))
+    rate = (1000.0 * F.col("claims") / F.col("at_risk"))
+    cw = Window.partitionBy(*cohort).orderBy("mis").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return out.select(*cohort, F.col("mis").cast("int"), F.col("at_risk").cast("bigint"), "claims",
+                      rate.alias("per_thousand"), F.sum(rate).over(cw).alias("cum_per_thousand"))
