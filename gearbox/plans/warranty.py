@@ -545,3 +545,21 @@ def claims_per_thousand_by_mis(spark: SparkSession, base_dir: str) -> DataFrame:
     cw = Window.partitionBy(*cohort).orderBy("mis").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return out.select(*cohort, F.col("mis").cast("int"), F.col("at_risk").cast("bigint"), "claims",
                       rate.alias("per_thousand"), F.sum(rate).over(cw).alias("cum_per_thousand"))
+
+
+def claim_reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Days from repair to first receipt of each claim, summarised per repair month: claims,
+    median and maximum lag, and the share received within 30, 60 and 90 days.
+
+    The first receipt is the earliest ``processed_ts`` over a claim's revisions and
+    copies (a partial ``min`` per claim)."""
+    c = table(spark, base_dir, "claims").groupBy("clm_sk").agg(
+        F.min("ro_date").alias("ro_date"), F.min("processed_ts").alias("first_ts"))
+    lag = F.datediff(F.to_date("first_ts"), F.col("ro_date"))
+    d = c.select(month_text("ro_date").alias("ro_month"), lag.alias("lag"))
+    return d.groupBy("ro_month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("claims"),
+        F.median("lag").cast("double").alias("median_lag_days"),
+        F.max("lag").cast("int").alias("max_lag_days"),
+        *[F.avg(F.when(F.col("lag") <= k, 1.0).otherwise(0.0)).alias(f"within_{k}d") for k in (30, 60, 90)],
+    )
