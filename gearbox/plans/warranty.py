@@ -563,3 +563,17 @@ def claim_reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("lag").cast("int").alias("max_lag_days"),
         *[F.avg(F.when(F.col("lag") <= k, 1.0).otherwise(0.0)).alias(f"within_{k}d") for k in (30, 60, 90)],
     )
+
+
+def repeat_repair_rate(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
+    """Share of each repairing dealer's claims followed, within ``days`` of the repair, by
+    another claim on the same vehicle and failed part (a repeat repair).  The ordering
+    window runs per (vehicle, part), which holds a handful of claims."""
+    c = _cur(spark, base_dir, "vin_sk", "fail_part_no", "ro_date", "dealer_cd")
+    w = Window.partitionBy("vin_sk", "fail_part_no").orderBy("ro_date", "clm_sk")
+    nxt = F.lead("ro_date").over(w)
+    c = c.withColumn("repeat", F.coalesce(F.datediff(nxt, F.col("ro_date")) <= days, F.lit(False)))
+    return c.groupBy("dealer_cd").agg(
+        F.count(F.lit(1)).cast("bigint").alias("claims"),
+        F.count_if("repeat").cast("bigint").alias("repeats"),
+    ).withColumn("repeat_rate", F.col("repeats") / F.col("claims"))
