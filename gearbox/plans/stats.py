@@ -136,11 +136,12 @@ def symptom_factory_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.select("n", "chi2", "dof", dist.chi2_pvalue(F.col("chi2"), F.col("dof")).alias("p_value"))
 
 
-def _replicate_sums(values: DataFrame, key: str, replicates: int, seed: int, mode: str, p_col: str | None = None) -> DataFrame:
+def _replicate_sums(values: DataFrame, key: str, replicates: int, seed: int, mode: str, p_col: str | None = None,
+                    buckets: int = 64) -> DataFrame:
     """Per ``key`` and replicate, the resampled total weight and weighted sum.
 
     ``values`` holds one row per (key, distinct value) with its count ``c``.
-    Rows are spread over 64 hash buckets per key; each (key, bucket) group
+    Rows are spread over ``buckets`` hash buckets per key; each (key, bucket) group
     draws its counts with a generator seeded by the key hash and bucket, in
     chunks, so the result does not depend on partitioning.
     """
@@ -163,7 +164,7 @@ def _replicate_sums(values: DataFrame, key: str, replicates: int, seed: int, mod
             swx += (w * x[i:i + step, None]).sum(axis=0)
         return pd.DataFrame({key: pdf[key].iloc[0], "b": np.arange(replicates, dtype=np.int32), "sw": sw, "swx": swx})
 
-    prepared = values.withColumn("_h", F.xxhash64(key)).withColumn("_bkt", F.pmod(F.xxhash64("x"), F.lit(64)))
+    prepared = values.withColumn("_h", F.xxhash64(key)).withColumn("_bkt", F.pmod(F.xxhash64("x"), F.lit(buckets)))
     parts = prepared.select(*cols).groupBy(key, "_bkt").applyInPandas(draw, schema=schema)
     return parts.groupBy(key, "b").agg(F.sum("sw").alias("sw"), F.sum("swx").alias("swx"))
 
@@ -201,7 +202,8 @@ def permutation_test_values(values: DataFrame, a: str, b: str, replicates: int =
     )
     counts = v.groupBy("x").agg(F.count(F.lit(1)).alias("c")).withColumn("pool", F.lit("pool"))
     counts = counts.crossJoin(F.broadcast(s.select((F.col("n_a") / (F.col("n_a") + F.col("n_b"))).alias("_pa"))))
-    reps = _replicate_sums(counts, "pool", replicates, seed, "binomial", p_col="_pa")
+    # a single pooled key: more buckets keep the draws spread over many tasks
+    reps = _replicate_sums(counts, "pool", replicates, seed, "binomial", p_col="_pa", buckets=256)
     j = reps.crossJoin(F.broadcast(s))
     n = F.col("n_a") + F.col("n_b")
     diff = F.col("swx") / F.col("sw") - (F.col("tot") - F.col("swx")) / (n - F.col("sw"))

@@ -513,7 +513,8 @@ def normalize_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]
 
 
 def claims_per_thousand_by_mis(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Claims per thousand vehicles at risk by months in service, per model year and model.
+    """Claims per thousand vehicles and claim cost per vehicle at risk, by months in service,
+    per model year and model (both also cumulated over months).
 
     Months in service count calendar months from the sale month.  A vehicle is
     at risk at month m when the data cut (latest repair date) is at least m
@@ -536,15 +537,18 @@ def claims_per_thousand_by_mis(spark: SparkSession, base_dir: str) -> DataFrame:
     grid = span.select(*cohort, F.explode(F.sequence(F.lit(0), F.col("hi"))).alias("mis"))
     exposure = grid.join(last, on=cohort + ["mis"], how="left").withColumn(
         "at_risk", F.sum(F.coalesce("leaving", F.lit(0))).over(w)).drop("leaving")
-    claims = current_claims(table(spark, base_dir, "claims").select("clm_sk", "clm_version", "vin_sk", "ro_date", "camp_sk"))
+    claims = current_claims(table(spark, base_dir, "claims").select("clm_sk", "clm_version", "vin_sk", "ro_date", "camp_sk", "claim_amt"))
     c = claims.where(F.col("camp_sk") <= 0).join(veh.select("vin_sk", *cohort, "retail_sale_date"), on="vin_sk").where(
         F.col("ro_date") >= F.col("retail_sale_date")).groupBy(*cohort, mis(F.col("ro_date")).alias("mis")).agg(
-        F.count(F.lit(1)).alias("claims"))
+        F.count(F.lit(1)).alias("claims"), F.sum("claim_amt").alias("amount"))
     out = exposure.join(c, on=cohort + ["mis"], how="left").withColumn("claims", F.coalesce("claims", F.lit(0)).cast("bigint"))
+    out = out.withColumn("amount", F.coalesce("amount", F.lit(0)).cast(DEC))
     rate = (1000.0 * F.col("claims") / F.col("at_risk"))
+    cpu = F.col("amount").cast("double") / F.col("at_risk")
     cw = Window.partitionBy(*cohort).orderBy("mis").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return out.select(*cohort, F.col("mis").cast("int"), F.col("at_risk").cast("bigint"), "claims",
-                      rate.alias("per_thousand"), F.sum(rate).over(cw).alias("cum_per_thousand"))
+                      rate.alias("per_thousand"), F.sum(rate).over(cw).alias("cum_per_thousand"),
+                      "amount", cpu.alias("cost_per_unit"), F.sum(cpu).over(cw).alias("cum_cost_per_unit"))
 
 
 def claim_reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
