@@ -165,7 +165,10 @@ def _replicate_sums(values: DataFrame, key: str, replicates: int, seed: int, mod
         return pd.DataFrame({key: pdf[key].iloc[0], "b": np.arange(replicates, dtype=np.int32), "sw": sw, "swx": swx})
 
     prepared = values.withColumn("_h", F.xxhash64(key)).withColumn("_bkt", F.pmod(F.xxhash64("x"), F.lit(buckets)))
-    parts = prepared.select(*cols).groupBy(key, "_bkt").applyInPandas(draw, schema=schema)
+    # an explicit partition count: adaptive execution would otherwise merge these few,
+    # small-in-bytes but CPU-heavy groups into one or two tasks
+    spread = prepared.select(*cols).repartition(buckets * max(1, values.sparkSession.sparkContext.defaultParallelism // 8), key, "_bkt")
+    parts = spread.groupBy(key, "_bkt").applyInPandas(draw, schema=schema)
     return parts.groupBy(key, "b").agg(F.sum("sw").alias("sw"), F.sum("swx").alias("swx"))
 
 
@@ -202,8 +205,10 @@ def permutation_test_values(values: DataFrame, a: str, b: str, replicates: int =
     )
     counts = v.groupBy("x").agg(F.count(F.lit(1)).alias("c")).withColumn("pool", F.lit("pool"))
     counts = counts.crossJoin(F.broadcast(s.select((F.col("n_a") / (F.col("n_a") + F.col("n_b"))).alias("_pa"))))
-    # a single pooled key: more buckets keep the draws spread over many tasks
-    reps = _replicate_sums(counts, "pool", replicates, seed, "binomial", p_col="_pa", buckets=256)
+    # one pooled key: about 2,000 distinct values per group keeps each draw vectorised
+    # and spreads a large pool over many tasks
+    buckets = max(8, min(4096, counts.count() // 2000 + 1))
+    reps = _replicate_sums(counts, "pool", replicates, seed, "binomial", p_col="_pa", buckets=buckets)
     j = reps.crossJoin(F.broadcast(s))
     n = F.col("n_a") + F.col("n_b")
     diff = F.col("swx") / F.col("sw") - (F.col("tot") - F.col("swx")) / (n - F.col("sw"))
