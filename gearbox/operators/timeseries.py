@@ -238,3 +238,42 @@ CURVES = {
     "power": (lambda x, p: p[0] * np.power(x, p[1]), ("a", "b")),
     "logistic": (lambda x, p: p[0] / (1 + np.exp(-p[1] * (x - p[2]))), ("k", "r", "x0")),
 }
+
+
+def _centred_mean(v: np.ndarray, width: int) -> np.ndarray:
+    """Moving average of ``width`` points centred on each point; ends use the points available."""
+    n = len(v)
+    out = np.empty(n)
+    half_lo, half_hi = (width - 1) // 2, width // 2
+    c = np.concatenate([[0.0], np.cumsum(v)])
+    for i in range(n):
+        a, b = max(0, i - half_lo), min(n, i + half_hi + 1)
+        out[i] = (c[b] - c[a]) / (b - a)
+    return out
+
+
+def stl(y: np.ndarray, period: int = 12, seasonal_span: int = 7, inner: int = 2, robust_steps: int = 0):
+    """Seasonal-trend decomposition by LOESS (after Cleveland et al.): cycle-subseries
+    smoothing, a low-pass filter of the seasonal curve, and a LOESS trend, iterated.
+    Series ends use the available points instead of extended subseries.
+    Returns ``(trend, seasonal, remainder)``."""
+    n = len(y)
+    t = np.arange(n, dtype=float)
+    trend = np.zeros(n)
+    seasonal = np.zeros(n)
+    trend_frac = min(1.0, max(3, int(1.5 * period / (1 - 1.5 / seasonal_span)) | 1) / n)
+    low_frac = min(1.0, (period + (period % 2 == 0)) / n)
+    for _ in range(inner):
+        detr = y - trend
+        cycle = np.empty(n)
+        for p in range(period):
+            idx = np.arange(p, n, period)
+            if len(idx) >= 3:
+                cycle[idx] = lowess(idx.astype(float), detr[idx], min(1.0, seasonal_span / len(idx)), robust_steps)
+            else:
+                cycle[idx] = detr[idx]
+        low = _centred_mean(_centred_mean(_centred_mean(cycle, period), period), 3)
+        low = lowess(t, low, low_frac, 0) if n >= 3 else low
+        seasonal = cycle - low
+        trend = lowess(t, y - seasonal, trend_frac, robust_steps) if n >= 3 else y - seasonal
+    return trend, seasonal, y - trend - seasonal

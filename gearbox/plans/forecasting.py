@@ -233,3 +233,21 @@ def monthly_claims_pacf(spark: SparkSession, base_dir: str, lags: int = 24) -> D
         return pd.DataFrame({"mdl_nm": pdf["mdl_nm"].iloc[0], "lag": pdf["lag"].to_numpy(), "pacf": p})
 
     return acf.groupBy("mdl_nm").applyInPandas(fit, schema="mdl_nm string, lag int, pacf double")
+
+
+def monthly_claims_stl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """LOESS-based seasonal-trend decomposition of each model's monthly claim counts
+    (period 12); one row per model and month with trend, seasonal and remainder."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("month")
+        y = pdf["y"].to_numpy(float)
+        if len(y) < 2 * SEASON:
+            return pd.DataFrame({"mdl_nm": [], "month": [], "y": [], "trend": [], "seasonal": [], "remainder": []})
+        tr, se, re_ = ts.stl(y, SEASON)
+        return pd.DataFrame({"mdl_nm": pdf["mdl_nm"].to_numpy(), "month": pdf["month"].to_numpy(), "y": pdf["y"].to_numpy(),
+                             "trend": tr, "seasonal": se, "remainder": re_})
+
+    s = _series(spark, base_dir).select("mdl_nm", "month", "y")
+    return s.groupBy("mdl_nm").applyInPandas(
+        fit, schema="mdl_nm string, month date, y bigint, trend double, seasonal double, remainder double")

@@ -53,3 +53,17 @@ def test_codon_translation(spark):
     d = spark.createDataFrame([("ATGGCCTAAGGGTGA",)], "seq string")
     r = translate_codons(d).first()
     assert r.protein == "MA*G*" and r.peptides == ["MA", "G"]
+
+
+def test_stl_recovers_components():
+    from gearbox.operators.timeseries import stl
+
+    rng = np.random.default_rng(7)
+    t = np.arange(96, dtype=float)
+    season = 10 * np.sin(2 * np.pi * t / 12)
+    trend = 50 + 0.8 * t
+    y = trend + season + rng.normal(scale=0.5, size=96)
+    tr, se, re_ = stl(y, 12)
+    assert np.corrcoef(se[12:-12], season[12:-12])[0, 1] > 0.98
+    assert np.abs(tr[12:-12] - trend[12:-12]).max() < 2.0
+    assert np.allclose(tr + se + re_, y)
