@@ -67,3 +67,46 @@ def fit_distribution(df: DataFrame, col: str, by=None) -> DataFrame:
     g = g.withColumn("gamma_shape", _gamma_shape_udf(F.log("_mp") - F.col("_ml")))
     g = g.withColumn("gamma_scale", F.col("_mp") / F.col("gamma_shape"))
     return g.drop("_np", "_mp", "_ml", "_m2")
+
+
+def beta_params(mean_log: float, mean_log1m: float, m: float, v: float):
+    """Beta (a, b) maximising the likelihood given E[ln x], E[ln(1-x)]; Newton steps from the
+    method-of-moments start (mean ``m``, variance ``v``)."""
+    if v <= 0 or not 0 < m < 1:
+        return None, None
+    common = m * (1 - m) / v - 1
+    a, b = max(m * common, 1e-3), max((1 - m) * common, 1e-3)
+    for _ in range(100):
+        g1 = _digamma(a) - _digamma(a + b) - mean_log
+        g2 = _digamma(b) - _digamma(a + b) - mean_log1m
+        tab = _trigamma(a + b)
+        j11, j12, j22 = _trigamma(a) - tab, -tab, _trigamma(b) - tab
+        det = j11 * j22 - j12 * j12
+        da = (j22 * g1 - j12 * g2) / det
+        db = (-j12 * g1 + j11 * g2) / det
+        na, nb = a - da, b - db
+        if na <= 0 or nb <= 0:
+            na, nb = a / 2 if na <= 0 else na, b / 2 if nb <= 0 else nb
+        if abs(na - a) < 1e-12 * a and abs(nb - b) < 1e-12 * b:
+            return na, nb
+        a, b = na, nb
+    return a, b
+
+
+_BETA = T.StructType([T.StructField("a", T.DoubleType()), T.StructField("b", T.DoubleType())])
+
+
+@pandas_udf(_BETA)
+def _beta_udf(ml: pd.Series, ml1: pd.Series, m: pd.Series, v: pd.Series) -> pd.DataFrame:
+    rows = [beta_params(*map(float, r)) if not any(pd.isna(x) for x in r) else (None, None) for r in zip(ml, ml1, m, v)]
+    return pd.DataFrame(rows, columns=["a", "b"])
+
+
+def fit_beta(df: DataFrame, col: str, by=None) -> DataFrame:
+    """Beta maximum-likelihood fit of values strictly between 0 and 1, per group."""
+    keys = [] if by is None else ([by] if isinstance(by, str) else list(by))
+    x = F.when((F.col(col) > 0) & (F.col(col) < 1), F.col(col).cast("double"))
+    g = df.groupBy(*keys).agg(F.count(x).alias("n"), F.avg(F.log(x)).alias("_l"), F.avg(F.log(1 - x)).alias("_l1"),
+                              F.avg(x).alias("_m"), F.var_pop(x).alias("_v"))
+    g = g.withColumn("_p", _beta_udf("_l", "_l1", "_m", "_v"))
+    return g.select(*keys, "n", F.col("_p.a").alias("beta_a"), F.col("_p.b").alias("beta_b"))

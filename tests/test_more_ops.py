@@ -67,3 +67,19 @@ def test_stl_recovers_components():
     assert np.corrcoef(se[12:-12], season[12:-12])[0, 1] > 0.98
     assert np.abs(tr[12:-12] - trend[12:-12]).max() < 2.0
     assert np.allclose(tr + se + re_, y)
+
+
+def test_beta_fit_and_qda(spark):
+    from gearbox.operators.distfit import fit_beta
+    from gearbox.plans.models import quadratic_discriminant
+
+    rng = np.random.default_rng(8)
+    x = rng.beta(2.0, 5.0, 20000)
+    r = fit_beta(spark.createDataFrame([(float(v),) for v in x], "x double"), "x").first()
+    assert r.beta_a == pytest.approx(2.0, rel=0.05) and r.beta_b == pytest.approx(5.0, rel=0.05)
+    a = rng.normal(0, 0.5, (300, 2))
+    b = rng.normal(0, 3.0, (300, 2))
+    rows = [(float(u), float(v), "tight") for u, v in a] + [(float(u), float(v), "wide") for u, v in b]
+    df = spark.createDataFrame(rows, "u double, v double, c string")
+    acc = np.mean([row.predicted == row.c for row in quadratic_discriminant(df, "c", ["u", "v"])(df).collect()])
+    assert acc > 0.85
