@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 # Nucleotide symbols counted individually; anything else is counted as other.
 NUCLEOTIDES = ("A", "C", "G", "T")
@@ -92,3 +95,40 @@ def translate_codons(seqs: DataFrame, col: str = "seq") -> DataFrame:
     aa = F.transform(starts, lambda i: F.coalesce(F.element_at(code, F.substring(s, i * 3 + 1, 3)), F.lit("X")))
     protein = F.array_join(aa, "")
     return seqs.select("*", protein.alias("protein"), F.filter(F.split(protein, r"\*"), lambda p: p != "").alias("peptides"))
+
+
+def lcs_length(a: str, b: str) -> int:
+    """Longest common subsequence length (the match-only global alignment score), by the
+    bit-parallel recurrence ``V = (V + U) | (V - U)`` with ``U = V & match(c)``."""
+    if not a or not b:
+        return 0
+    if len(a) < len(b):
+        a, b = b, a
+    m = len(b)
+    full = (1 << m) - 1
+    masks: dict[str, int] = {}
+    for i, ch in enumerate(b):
+        masks[ch] = masks.get(ch, 0) | (1 << i)
+    v = full
+    for ch in a:
+        u = v & masks.get(ch, 0)
+        v = ((v + u) | (v - u)) & full
+    return m - bin(v).count("1")
+
+
+@pandas_udf(T.IntegerType())
+def _lcs_udf(x: pd.Series, y: pd.Series) -> pd.Series:
+    return pd.Series([None if p is None or q is None else lcs_length(p.upper(), q.upper()) for p, q in zip(x, y)],
+                     dtype="Int64")
+
+
+def compare_sequences(pairs, a: str = "seq_a", b: str = "seq_b", k: int = 3):
+    """Per pair: Hamming distance (equal lengths), alignment score (LCS length) and the
+    number of distinct shared k-mers."""
+    def kmers(c):
+        s = F.upper(F.col(c))
+        starts = F.when(F.length(s) >= k, F.sequence(F.lit(1), F.length(s) - k + 1)).otherwise(F.array().cast("array<int>"))
+        return F.array_distinct(F.transform(starts, lambda i: F.substring(s, i, k)))
+
+    return pairs.select("*", hamming(a, b).alias("hamming"), _lcs_udf(F.col(a), F.col(b)).alias("alignment_score"),
+                        F.size(F.array_intersect(kmers(a), kmers(b))).alias("shared_kmers"))

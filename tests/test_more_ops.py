@@ -83,3 +83,24 @@ def test_beta_fit_and_qda(spark):
     df = spark.createDataFrame(rows, "u double, v double, c string")
     acc = np.mean([row.predicted == row.c for row in quadratic_discriminant(df, "c", ["u", "v"])(df).collect()])
     assert acc > 0.85
+
+
+def _lcs_dp(a, b):
+    d = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+    for i in range(1, len(a) + 1):
+        for j in range(1, len(b) + 1):
+            d[i][j] = d[i - 1][j - 1] + 1 if a[i - 1] == b[j - 1] else max(d[i - 1][j], d[i][j - 1])
+    return d[-1][-1]
+
+
+def test_lcs_matches_dynamic_programming(spark):
+    from gearbox.plans.sequences import compare_sequences, lcs_length
+
+    rng = np.random.default_rng(9)
+    for _ in range(200):
+        a = "".join(rng.choice(list("ACGT"), rng.integers(0, 40)))
+        b = "".join(rng.choice(list("ACGT"), rng.integers(0, 40)))
+        assert lcs_length(a, b) == _lcs_dp(a, b)
+    d = spark.createDataFrame([("ACGTAC", "ACGAAC")], "seq_a string, seq_b string")
+    r = compare_sequences(d).first()
+    assert (r.hamming, r.alignment_score, r.shared_kmers) == (1, 5, 1)
