@@ -41,3 +41,20 @@ def test_adjusted_ranks_match_recurrence(spark, units):
     for uid, a in want.items():
         b = got[uid]
         assert (a is None and b is None) or abs(a - b) <= 1e-9 * max(1.0, abs(a))
+
+
+@SETTINGS
+@given(units=st.lists(st.tuples(st.integers(1, 12), st.booleans()), min_size=1, max_size=40))
+def test_kaplan_meier_matches_product_limit(spark, units):
+    rows = [("g", i, float(t), f) for i, (t, f) in enumerate(units)]
+    df = spark.createDataFrame(rows, "g string, uid long, time double, failed boolean")
+    got = {r.time: (r.at_risk, r.failed, r.survival) for r in rel.kaplan_meier(df, "g").collect()}
+    s, want = 1.0, {}
+    for t in sorted({t for t, f in units if f}):
+        n = sum(1 for u, _ in units if u >= t)
+        d = sum(1 for u, f in units if u == t and f)
+        s *= 1 - d / n
+        want[float(t)] = (n, d, s)
+    assert set(got) == set(want)
+    for t, (n, d, s_) in want.items():
+        assert got[t][0] == n and got[t][1] == d and abs(got[t][2] - s_) <= 1e-12
