@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearbox.operators.clean import latest_per_key
+from gearbox.session import configure
 from gearbox.sources.tables import read_table
 
 # Sale date carried by vehicles that were never sold.
@@ -19,6 +20,10 @@ MAX_MILEAGE = 300000
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read a warehouse table for a report.  The session is first pinned to the settings
+    the reports rely on (UTC, adaptive execution) and the package is made importable on
+    executors; both are no-ops after the first call on a session."""
+    configure(spark)
     return read_table(spark, base_dir, name)
 
 

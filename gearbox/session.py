@@ -56,7 +56,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 def configure(spark: SparkSession) -> SparkSession:
     """Pin the session settings the jobs depend on for correct results."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     ship_package(spark)
