@@ -1,6 +1,6 @@
 -- Hourly series with empty hours linearly interpolated inside the observed span.
 WITH r AS (SELECT DISTINCT plant_cd, line_cd, metric, reading_ts, value FROM plant_readings WHERE value IS NOT NULL),
-h AS (SELECT plant_cd, line_cd, metric, date_trunc('hour', reading_ts) AS hour, avg(value) AS raw FROM r GROUP BY 1, 2, 3, 4),
+h AS (SELECT plant_cd, line_cd, metric, date_trunc('hour', timezone('UTC', reading_ts)) AS hour, avg(value) AS raw FROM r GROUP BY 1, 2, 3, 4),
 g AS (SELECT plant_cd, line_cd, metric, unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM h GROUP BY 1, 2, 3),
 f AS (SELECT g.*, h.raw, epoch(g.hour) / 3600 AS p FROM g LEFT JOIN h USING (plant_cd, line_cd, metric, hour)),
 n AS (SELECT *,

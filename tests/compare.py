@@ -1,5 +1,6 @@
 """Order-insensitive comparison of a Spark result with a pandas frame."""
 
+import datetime as dt
 import math
 from decimal import Decimal
 
@@ -14,9 +15,9 @@ def _norm(v):
     if isinstance(v, Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
+        v = v.to_pydatetime()
+    if getattr(v, "tzinfo", None) is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
