@@ -40,6 +40,32 @@ def read_stream(spark: SparkSession, path: str, name: str, files_per_trigger: in
     return r.parquet(path)
 
 
+_STREAM_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def _start(spark: SparkSession, writer):
+    """Start a query with state partitions matched to the cluster's parallelism (a stream
+    keeps the count it starts with; adaptive coalescing does not apply to state) and the
+    RocksDB state store; the session's own settings are restored afterwards."""
+    conf = dict(_STREAM_CONF)
+    conf["spark.sql.shuffle.partitions"] = str(max(1, spark.sparkContext.defaultParallelism))
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        q = writer.start()
+        q.awaitTermination()
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _batch_writer(out: str, mode: str = "overwrite"):
     def write(df: DataFrame, batch_id: int) -> None:
         df.write.mode(mode).parquet(os.path.join(out, f"batch={batch_id}"))
@@ -48,14 +74,13 @@ def _batch_writer(out: str, mode: str = "overwrite"):
 
 
 def _run(query_df: DataFrame, out: str, checkpoint: str, output_mode: str = "append") -> None:
-    q = (
+    writer = (
         query_df.writeStream.outputMode(output_mode)
         .foreachBatch(_batch_writer(out))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    q.awaitTermination()
+    _start(query_df.sparkSession, writer)
 
 
 def keyword_capture(feed: DataFrame) -> DataFrame:
@@ -140,8 +165,7 @@ def run_claims_upsert(spark: SparkSession, source: str, log: str, checkpoint: st
     def merge(df: DataFrame, batch_id: int) -> None:
         latest_per_key(df, "clm_sk", "clm_version").write.mode("overwrite").parquet(os.path.join(log, f"batch={batch_id}"))
 
-    q = s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
+    _start(spark, s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True))
 
 
 def current_table(spark: SparkSession, log: str) -> DataFrame:
