@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gearbox.session import configure, run_folder
 
@@ -27,6 +28,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that a row works out once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def byte_slices(texts: pa.Array, limit: int = 8 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of a string array of about ``limit`` bytes each, so memory does
     not follow the batch size.  A single longer text is a slice of its own."""

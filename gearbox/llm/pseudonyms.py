@@ -20,12 +20,10 @@ secret       access key ids, password= and token= values         what introduces
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gearbox.llm.common import read
+from gearbox.llm.common import once, read
 
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
@@ -42,11 +40,6 @@ ANY = "|".join(PATTERNS.values())
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is worked out once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _mix(key: Column, turn: Column, other: Column) -> Column:
     return F.sha2(F.concat_ws("|", key, turn.cast("string"), other.cast("string")).cast("binary"), 256)
 
@@ -77,8 +70,8 @@ def permute_text(value: Column, key: Column) -> Column:
         return F.array_join(F.transform(F.split(half, ""), sign), "")
 
     def turned(pair: Column, turn: Column) -> Column:
-        return F.when(turn % 2 == 0, F.struct(_let(_mix(key, turn, pair.r), lambda m: shifted(pair.l, m)).alias("l"), pair.r.alias("r"))).otherwise(
-            F.struct(pair.l.alias("l"), _let(_mix(key, turn, pair.l), lambda m: shifted(pair.r, m)).alias("r")))
+        return F.when(turn % 2 == 0, F.struct(once(_mix(key, turn, pair.r), lambda m: shifted(pair.l, m)).alias("l"), pair.r.alias("r"))).otherwise(
+            F.struct(pair.l.alias("l"), once(_mix(key, turn, pair.l), lambda m: shifted(pair.r, m)).alias("r")))
 
     middle = F.ceil(F.length(value) / 2).cast("int")
     start = F.struct(F.substring(value, F.lit(1), middle).alias("l"), F.substring(value, middle + 1, F.length(value)).alias("r"))
@@ -101,18 +94,18 @@ def _checks_out(digits: Column) -> Column:
 def _card(value: Column, key: Column) -> Column:
     def changed(digits: Column) -> Column:
         body = F.concat(F.substring(digits, 1, 1), permute_text(F.substring(digits, F.lit(2), F.length(digits) - 2), key))
-        full = _let(body, lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(b, c.cast("string"))), _checks_out)[0])
+        full = once(body, lambda b: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(b, c.cast("string"))), _checks_out)[0])
         return F.when(_checks_out(digits), _in_form(value, full)).otherwise(value)
 
-    return _let(F.regexp_replace(value, "[^0-9]", ""), changed)
+    return once(F.regexp_replace(value, "[^0-9]", ""), changed)
 
 
 def _address(value: Column, key: Column) -> Column:
     def changed(p: Column) -> Column:
         pair = permute_pair(p[0].cast("int") * 256 + p[1].cast("int"), p[2].cast("int") * 256 + p[3].cast("int"), (65536, 65536), key)
-        return _let(pair, lambda n: F.concat_ws(".", *(x.cast("string") for x in (F.floor(n.l / 256), n.l % 256, F.floor(n.r / 256), n.r % 256))))
+        return once(pair, lambda n: F.concat_ws(".", *(x.cast("string") for x in (F.floor(n.l / 256), n.l % 256, F.floor(n.r / 256), n.r % 256))))
 
-    return _let(F.split(value, r"\."), changed)
+    return once(F.split(value, r"\."), changed)
 
 
 def _national(value: Column, key: Column) -> Column:
@@ -125,7 +118,7 @@ def _national(value: Column, key: Column) -> Column:
         a = F.floor(n.l / 99) + 1
         return F.format_string("%03d-%02d-%04d", a + (a >= 666).cast("int"), n.l % 99 + 1, n.r + 1)
 
-    return _let(pair, written)
+    return once(pair, written)
 
 
 def _date(value: Column, key: Column) -> Column:
@@ -138,16 +131,16 @@ def _date(value: Column, key: Column) -> Column:
                 .when(value.contains("."), cut(day, (9, 2), ".", (6, 2), ".", (1, 4))).otherwise(day))
 
     def changed(day: Column) -> Column:
-        other = _let(permute_pair(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key), lambda n: _let(
+        other = once(permute_pair(F.floor(day / DAYS[1]), day % DAYS[1], DAYS, key), lambda n: once(
             F.date_add(F.lit(FIRST_DAY).cast("date"), (n.l * DAYS[1] + n.r).cast("int")).cast("string"), written))
         return F.when((day >= 0) & (day < DAYS[0] * DAYS[1]), other).otherwise(value)
 
-    return _let(F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date")), changed)
+    return once(F.datediff(iso.try_cast("date"), F.lit(FIRST_DAY).cast("date")), changed)
 
 
 def _after(value: Column, key: Column, head: str) -> Column:
     """Permutes what follows the part that ``head`` matches."""
-    return _let(F.regexp_extract(value, head, 0), lambda h: F.concat(h, permute_text(F.substring(value, F.length(h) + 1, F.length(value)), key)))
+    return once(F.regexp_extract(value, head, 0), lambda h: F.concat(h, permute_text(F.substring(value, F.length(h) + 1, F.length(value)), key)))
 
 
 def pseudonym(value: Column, key: Column) -> Column:
@@ -173,7 +166,7 @@ def pseudonymise(text: Column, key: str) -> Column:
         woven = F.zip_with(gaps, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
         return F.struct(F.when(F.size(values) == 0, text).otherwise(F.array_join(woven, "")).alias("text"), values.alias("found"))
 
-    return F.when(text.isNotNull(), _let(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced))
+    return F.when(text.isNotNull(), once(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced))
 
 
 def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
