@@ -17,7 +17,7 @@ class ChunkTable:
     """
 
     def __init__(self, compute: Callable[[list[str]], Sequence[tuple]], types: Sequence[pa.DataType],
-                 max_entries: int = 500_000):
+                 max_entries: int = 250_000):
         self.compute, self.types, self.max_entries = compute, types, max_entries
         self.known: dict[str, tuple] = {}
 

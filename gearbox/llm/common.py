@@ -14,8 +14,12 @@ from gearbox.session import configure, run_folder
 
 
 def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A table of the collection, by a path that any store Spark knows can serve."""
-    return configure(spark).read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    """A table of the collection, by a path that any store Spark knows can serve.
+
+    Texts vary from a word to megabytes, so batches sent to Python are bounded by bytes.
+    """
+    configure(spark).conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -33,7 +37,7 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def byte_slices(texts: pa.Array, limit: int = 8 << 20) -> Iterator[pa.Array]:
+def byte_slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
     """Consecutive slices of a string array of about ``limit`` bytes each, so memory does
     not follow the batch size.  A single longer text is a slice of its own."""
     start = size = 0
@@ -50,6 +54,7 @@ def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], empty: pa.D
     """``work`` applied slice by slice to one Arrow batch (NULL texts count as empty)."""
     filled = pa.compute.fill_null(texts.cast(pa.string()), "")
     parts = [work(s) for s in byte_slices(filled)]
+    pa.default_memory_pool().release_unused()
     return pa.concat_arrays(parts) if parts else pa.array([], empty)
 
 

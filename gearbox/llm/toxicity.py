@@ -76,21 +76,23 @@ class Describer:
         words = pc.utf8_split_whitespace(texts)
         codes = words.flatten().dictionary_encode()
         table = np.array([self._word(w) for w in codes.dictionary.to_pylist()], dtype=np.float32).reshape(-1, 7)
-        offsets = words.offsets.to_numpy() - words.offsets[0].as_py()
-        each = np.vstack([table[codes.indices.to_numpy()], np.zeros((1, 7), np.float32)])
-        hit = each[:, 0] > 0
-        # Second-person words up to NEAR places away; a neighbouring text's words don't count.
-        you = np.concatenate([[0], np.cumsum(each[:-1, 1])])
-        at = np.flatnonzero(hit)
+        index, offsets = codes.indices.to_numpy(), words.offsets.to_numpy() - words.offsets[0].as_py()
+
+        def summed(flags: np.ndarray) -> np.ndarray:
+            total = np.concatenate([[0.0], np.cumsum(flags, dtype=np.float64)])
+            return (total[offsets[1:]] - total[offsets[:-1]]).round(6)
+
+        weights = table[index, 0]
+        at = np.flatnonzero(weights > 0)
         text = np.searchsorted(offsets, at, side="right") - 1
-        near = np.zeros(len(each))
-        near[at] = you[np.minimum(at + NEAR + 1, offsets[text + 1])] > you[np.maximum(at - NEAR, offsets[text])]
-        columns = np.column_stack([hit, each[:, 0], near, each[:, 2:7], each[:, 5] * hit])
-        total = np.vstack([np.zeros((1, columns.shape[1])), np.cumsum(columns, axis=0, dtype=np.float64)])
-        sums, n = total[offsets[1:]] - total[offsets[:-1]], np.maximum(1, np.diff(offsets))
-        strongest = np.zeros(len(texts))
-        np.maximum.at(strongest, text, each[at, 0])
-        hits, weight, close, caps, exclaims, asks, disguised, marks, disguised_hits = sums.round(6).T
+        # Second-person words up to NEAR places away; a neighbouring text's words don't count.
+        you = np.concatenate([[0], np.cumsum(table[index, 1], dtype=np.int64)])
+        near = you[np.minimum(at + NEAR + 1, offsets[text + 1])] > you[np.maximum(at - NEAR, offsets[text])]
+        n, strongest = np.maximum(1, np.diff(offsets)), np.zeros(len(texts))
+        np.maximum.at(strongest, text, weights[at])
+        weight, caps, exclaims, asks, disguised, marks = (summed(table[index, k]) for k in (0, 2, 3, 4, 5, 6))
+        count = lambda chosen: np.bincount(text[chosen], minlength=len(texts))
+        hits, close, disguised_hits = count(slice(None)), count(near), count(table[index[at], 5] > 0)
         rows = np.column_stack([np.log1p(hits), hits / n, weight / n, strongest, np.log1p(close), caps / n, exclaims / n, asks / n,
                                 disguised / n, np.log1p(disguised_hits), marks / n, np.log1p(np.diff(offsets) * (pc.binary_length(texts).to_numpy() > 0))])
         return pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1) * len(FEATURES), pa.int32()), pa.array(rows.ravel()))
