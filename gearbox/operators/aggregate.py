@@ -78,11 +78,13 @@ def top_correlated(df: DataFrame, target: str, cols: Sequence[str], k: int) -> D
 
 
 def histogram(df: DataFrame, col: str, lo: float, hi: float, bins: int, by=None, density: bool = False) -> DataFrame:
-    """Counts per equal-width bin (``width_bucket``), every bin listed, optional density."""
+    """Counts per equal-width bin (``width_bucket``), every bin listed, optional density.
+    The last bin includes its upper edge."""
     keys = _keys(by)
     width = (hi - lo) / bins
     b = F.width_bucket(F.col(col).cast("double"), F.lit(lo), F.lit(hi), F.lit(bins))
-    c = df.where((F.col(col) >= lo) & (F.col(col) < hi)).groupBy(*keys, (b - 1).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    b = F.least(b, F.lit(bins))
+    c = df.where((F.col(col) >= lo) & (F.col(col) <= hi)).groupBy(*keys, (b - 1).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
     if keys:
         grid = c.select(*keys).distinct().crossJoin(F.broadcast(grid))

@@ -9,6 +9,8 @@ propagation; lineage is cut with reliable checkpoints.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def neighbours(points: DataFrame, eps: float, key: str = "id", x: str = "x", y:
 
 
 def dbscan(points: DataFrame, eps: float, min_points: int, key: str = "id", x: str = "x", y: str = "y",
-           max_iterations: int = 50, checkpoint_every: int = 5) -> DataFrame:
+           checkpoint_every: int = 1) -> DataFrame:
     """``(id, cluster, is_core)``: cluster is the smallest core id of the component a point
     belongs to; noise points get a NULL cluster.  Border points join the cluster of their
     core neighbour with the smallest label."""
@@ -35,10 +37,13 @@ def dbscan(points: DataFrame, eps: float, min_points: int, key: str = "id", x: s
     edges = nb.join(core.withColumnRenamed("id", "a"), on="a", how="left_semi").join(
         core.withColumnRenamed("id", "b"), on="b", how="left_semi").where(F.col("a") != F.col("b")).checkpoint(eager=True)
     labels = core.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for i in range(max_iterations):
+    for i in count():  # until no label changes, however long a chain of points is
         incoming = edges.join(labels.withColumnRenamed("id", "a"), on="a").groupBy(F.col("b").alias("id")).agg(
             F.min("label").alias("cand"))
         new = labels.join(incoming, on="id", how="left").select("id", F.least("label", F.coalesce("cand", F.col("label"))).alias("label"))
+        # A label's own label is further along the chain, which halves what is left of it.
+        jump = new.select(F.col("id").alias("label"), F.col("label").alias("further"))
+        new = new.join(jump, on="label").select("id", F.least("label", "further").alias("label"))
         if (i + 1) % checkpoint_every == 0:
             new = new.checkpoint(eager=True)
         changed = new.join(labels.withColumnRenamed("label", "old"), on="id").where(F.col("label") != F.col("old")).limit(1).count()

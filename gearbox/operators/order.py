@@ -67,8 +67,9 @@ def nth_per_group(df: DataFrame, by, order: Sequence[Column], positions: Sequenc
 def sort_by_levels(df: DataFrame, col: str, levels: Sequence[str], descending: bool = False) -> DataFrame:
     """Sort by an ordered category; values outside ``levels`` come last."""
     arr = F.array(*[F.lit(x) for x in levels])
-    key = F.when(F.array_position(arr, F.col(col)) > 0, F.array_position(arr, F.col(col))).otherwise(F.lit(len(levels) + 1))
-    return df.orderBy(key.desc() if descending else key.asc())
+    place = F.array_position(arr, F.col(col))
+    key = F.when(place > 0, place)
+    return df.orderBy(key.desc_nulls_last() if descending else key.asc_nulls_last())
 
 
 def concat(frames: Sequence[DataFrame], keys: Sequence[str] | None = None, join: str = "outer", label: str = "source") -> DataFrame:

@@ -38,14 +38,14 @@ def pivot_table(df: DataFrame, index: Sequence[str], column: str, values: str, f
 def crosstab(df: DataFrame, row: str, col: str, margins: bool = True, label: str = "All") -> DataFrame:
     """Long crosstab ``(row, col, n, row_share, col_share, share)`` with ``All`` margins from one ``cube``."""
     g = df.cube(row, col).agg(F.count(F.lit(1)).alias("n"), F.grouping(row).alias("_gr"), F.grouping(col).alias("_gc"))
-    if not margins:
-        g = g.where((F.col("_gr") == 0) & (F.col("_gc") == 0))
     g = g.select(F.when(F.col("_gr") == 1, F.lit(label)).otherwise(F.col(row).cast("string")).alias(row),
                  F.when(F.col("_gc") == 1, F.lit(label)).otherwise(F.col(col).cast("string")).alias(col), "n", "_gr", "_gc")
     rt = g.where(F.col("_gc") == 1).select(row, F.col("n").alias("_rt"))
     ct = g.where(F.col("_gr") == 1).select(col, F.col("n").alias("_ct"))
     tot = g.where((F.col("_gr") == 1) & (F.col("_gc") == 1)).select(F.col("n").alias("_t"))
     j = g.join(rt, on=row, how="left").join(ct, on=col, how="left").crossJoin(F.broadcast(tot))
+    if not margins:
+        j = j.where((F.col("_gr") == 0) & (F.col("_gc") == 0))
     return j.select(row, col, "n", (F.col("n") / F.col("_rt")).alias("row_share"), (F.col("n") / F.col("_ct")).alias("col_share"),
                     (F.col("n") / F.col("_t")).alias("share"))
 

@@ -69,10 +69,11 @@ def case_when(branches: Sequence[tuple[Column, object]], default: object = None)
 
 
 def recode(col: str, mapping: Mapping, keep_unmapped: bool = True) -> Column:
-    """Dictionary recoding through a map literal; unmapped values stay (or become NULL)."""
+    """Dictionary recoding through a map literal; unmapped values stay (or become NULL).
+    A value mapped to ``None`` becomes NULL."""
     m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
     hit = F.try_element_at(m, F.col(col))
-    return F.coalesce(hit, F.col(col)) if keep_unmapped else hit
+    return F.when(F.map_contains_key(m, F.col(col)), hit).otherwise(F.col(col)) if keep_unmapped else hit
 
 
 def cast_columns(df: DataFrame, types: Mapping[str, str], coerce: bool = True) -> DataFrame:
@@ -144,7 +145,7 @@ def row_reduce(cols: Sequence[str], fn: str = "sum") -> Column:
     if fn == "sum":
         return F.aggregate(vals, F.lit(0.0), lambda a, x: a + x)
     if fn == "mean":
-        return F.aggregate(vals, F.lit(0.0), lambda a, x: a + x) / F.size(vals)
+        return F.try_divide(F.aggregate(vals, F.lit(0.0), lambda a, x: a + x), F.size(vals))
     if fn == "max":
         return F.greatest(*[F.col(c) for c in cols])
     if fn == "min":

@@ -134,4 +134,7 @@ def crow_amsaa(spark: SparkSession, base_dir: str, horizon_days: float = 5479.0)
         .where(F.col("ro_date") >= F.col("start"))
         .select("mdl_nm", (F.datediff("ro_date", "start") + 1).alias("t"))
     )
-    return rel.crow_amsaa(ev, "mdl_nm", "t", horizon_days)
+    fits = rel.crow_amsaa(ev, "mdl_nm", "t", horizon_days)
+    # Models without events keep their row, with no fit.
+    every = veh.where(F.col("mdl_nm").isNotNull()).select("mdl_nm").distinct()
+    return every.join(fits, on="mdl_nm", how="left").fillna(0, ["n_events", "n_points"])

@@ -132,3 +132,21 @@ def compare_sequences(pairs, a: str = "seq_a", b: str = "seq_b", k: int = 3):
 
     return pairs.select("*", hamming(a, b).alias("hamming"), _lcs_udf(F.col(a), F.col(b)).alias("alignment_score"),
                         F.size(F.array_intersect(kmers(a), kmers(b))).alias("shared_kmers"))
+
+
+def sequence_records(files):
+    """``(file_id, record, seq_id, seq)`` of every record in the files' text.  A record begins at
+    a line that starts with ``>``; blank lines and line ends are no part of a sequence."""
+    text = F.concat(F.lit("\n"), F.regexp_replace("content", "\r", ""))
+    parts = files.select("file_id", F.posexplode(F.split(text, "\n>")).alias("record", "r")).where("record > 0")
+    head = F.split("r", "\n", 2)
+    return parts.select("file_id", "record", F.regexp_extract(head[0], r"^\S*", 0).alias("seq_id"),
+                        F.regexp_replace(F.coalesce(F.get(head, F.lit(1)), F.lit("")), r"\s", "").alias("seq"))
+
+
+def laboratory_sequence_stats(spark, base_dir: str, motif: str = "ATA"):
+    """Statistics of every record in the laboratory's sequence files."""
+    from gearbox.plans.common import table
+
+    records = sequence_records(table(spark, base_dir, "sequence_files")).withColumn("_at", F.struct("file_id", "record", "seq_id"))
+    return sequence_stats(records, motif, key="_at").select("_at.*", "*").drop("_at")

@@ -53,7 +53,7 @@ def one_way_anova(values: DataFrame, g: str = "g", x: str = "x") -> DataFrame:
     s = s.withColumn("df_between", (F.col("groups") - 1).cast("int")).withColumn(
         "df_within", (F.col("n") - F.col("groups")).cast("bigint")
     )
-    f = (F.col("ssb") / F.col("df_between")) / (F.col("ssw") / F.col("df_within"))
+    f = F.try_divide(F.try_divide("ssb", "df_between"), F.try_divide("ssw", "df_within"))
     return s.withColumn("f", f).withColumn("p_value", dist.f_pvalue(F.col("f"), F.col("df_between"), F.col("df_within")))
 
 
@@ -369,7 +369,8 @@ def labor_normality(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def amount_kde(spark: SparkSession, base_dir: str, lo: float = 2.0, hi: float = 11.0, step: float = 0.1) -> DataFrame:
     """Gaussian KDE of log amount per family on a fixed grid: Silverman-style bandwidth
-    ``s * n^(-1/5)``, all grid points evaluated in one aggregation pass."""
+    ``s * n^(-1/5)``, all grid points evaluated in one aggregation pass.  A family whose
+    amounts are all equal has no density (NULL)."""
     vals = family_amounts(spark, base_dir).where(F.col("x") > 0).select("part_family", F.log("x").alias("v"))
     stats = vals.groupBy("part_family").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("s")).where(F.col("n") >= 2)
     stats = stats.withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), -0.2))
@@ -377,12 +378,12 @@ def amount_kde(spark: SparkSession, base_dir: str, lo: float = 2.0, hi: float =
     j = vals.join(broadcast_if_small(stats), on="part_family")
     sums = j.groupBy("part_family").agg(
         F.first("n").alias("n"), F.first("h").alias("h"),
-        *[F.sum(F.exp(-F.pow((F.lit(x) - F.col("v")) / F.col("h"), 2) / 2)).alias(f"k{i}") for i, x in enumerate(grid)],
+        *[F.sum(F.exp(-F.pow(F.try_divide(F.lit(x) - F.col("v"), "h"), 2) / 2)).alias(f"k{i}") for i, x in enumerate(grid)],
     )
     stack = ", ".join(f"{x}D, k{i}" for i, x in enumerate(grid))
     long = sums.selectExpr("part_family", "n", "h", f"stack({len(grid)}, {stack}) as (x, k)")
     return long.select("part_family", F.col("x").cast("double"),
-                       (F.col("k") / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
+                       F.try_divide("k", F.col("n") * F.col("h") * math.sqrt(2 * math.pi)).alias("density"))
 
 
 def part_binomial_test(spark: SparkSession, base_dir: str, code: str = "TSSW", p: float = 0.02) -> DataFrame:

@@ -504,7 +504,7 @@ def normalize_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]
     dim_part = parts.join(claims.select(F.col("fail_part_no").alias("part_no")).distinct(), on="part_no", how="left_semi").withColumn(
         "part_key", F.xxhash64("part_no"))
     fact = (
-        claims.join(dim_vehicle.select("vin_sk", "vehicle_key"), on="vin_sk")
+        claims.join(dim_vehicle.select("vin_sk", "vehicle_key"), on="vin_sk", how="left")
         .join(dim_dealer.select("dealer_cd", "dealer_key"), on="dealer_cd", how="left")
         .join(broadcast_if_small(dim_part.select(F.col("part_no").alias("fail_part_no"), "part_key")), on="fail_part_no", how="left")
         .select("clm_sk", "vehicle_key", "dealer_key", "part_key", "ro_date", "ro_mileage", "claim_amt", "labor_hrs")

@@ -86,3 +86,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark)
     return os.path.join(root.rstrip("/"), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def use_checkpoints(spark: SparkSession) -> None:
+    """Make sure that there is a checkpoint folder.  Only a session whose tasks all run on this
+    machine gets a temporary one; on a cluster its absence is an error."""
+    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+        if spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+        else:
+            checkpoint_root(spark)

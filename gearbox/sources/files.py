@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 def read_fasta(spark: SparkSession, path: str) -> DataFrame:
     """FASTA files as ``(seq_id, description, seq)``: one row per ``>`` record, the
-    wrapped sequence lines joined.  Records are split by Spark's line reader on ``>``,
-    so large files are read in parallel."""
-    raw = spark.read.option("lineSep", ">").text(path)
+    wrapped sequence lines joined.  Records are split by Spark's line reader where a line
+    begins with ``>``, so large files are read in parallel."""
+    raw = spark.read.option("lineSep", "\n>").text(path).select(F.regexp_replace("value", r"^\s*>", "").alias("value"))
     rec = raw.where(F.length(F.trim("value")) > 0).select(F.split("value", "\n", 2).alias("p"))
-    header = F.trim(F.element_at("p", 1))
-    body = F.coalesce(F.element_at("p", 2), F.lit(""))
+    header = F.trim(F.regexp_replace(F.get("p", F.lit(0)), "\\r", ""))
+    body = F.coalesce(F.get("p", F.lit(1)), F.lit(""))
     return rec.select(
         F.split(header, r"\s+", 2).getItem(0).alias("seq_id"),
         header.alias("description"),
