@@ -116,49 +116,48 @@ def _judged(runs: np.ndarray) -> pa.Table:
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
-    """Places of ``data`` sorted by the ``length`` values from there on, or more."""
-    n, span, size = len(data), 4, int(data.max()) + 2
-    rank = np.zeros(n, np.int64)
-    for i in range(span):  # the first four values in one number
-        rank *= size
-        rank[:n - i] += data[i:] + 1
-    rank = np.unique(rank, return_inverse=True)[1]
+    """Places of ``data`` (values up to 256) sorted by the ``length`` values from there on, or more."""
+    n, span = len(data), 7
+    key = np.zeros(n, np.int64)
+    for i in range(span):  # the first seven values fit into one number
+        key <<= 9
+        key[:max(0, n - i)] += data[i:] + 1
     while True:
-        key = rank * (n + 1)
-        key[:-span] += rank[span:] + 1
-        order = np.argsort(key, kind="stable")
-        step = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
+        order = np.argsort(key)
+        ranked = key[order]
+        step = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
+        if span >= length or step[-1] == n - 1:
+            return order
         rank = np.empty(n, np.int64)
         rank[order] = step
+        key = rank * (n + 1)
+        key[:max(0, n - span)] += rank[span:] + 1
         span *= 2
-        if span >= length or step[-1] == n - 1:
-            return order
 
 
 def common_strings(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """``places, group``: suffixes that share their first ``length`` values with another, in
     suffix order, numbered by what they share.  Zeros end a text and match nothing."""
     order = suffix_order(data, length)
-    before = data[order - 1]  # the transform: the value in front of each suffix
-    to = np.empty(len(data), np.int64)
-    to[np.argsort(before, kind="stable")] = np.arange(len(data))
+    before = data[order - 1].astype(np.uint16)  # the transform: the value in front of each suffix
     # At length 0 all suffixes are one interval.  Extending an interval to the front by a value
     # moves its suffixes, in order, into that value's part of the table.
-    alive = np.flatnonzero(before != 0)
-    interval = np.zeros(len(data), np.int64)
+    source = np.argsort(before, kind="stable")
+    lead = before[source]
+    edge = np.ones(len(data) + 1, dtype=bool)
+    parts = lead[1:] != lead[:-1]
+    interval = np.zeros(len(data), np.int32)
+    ended = np.count_nonzero(lead == 0)
     for _ in range(length):
-        target = to[alive]
-        fresh = np.full(len(data), -1, np.int64)
-        fresh[target] = interval[alive] * 257 + before[alive]
-        held = np.flatnonzero(fresh >= 0)
-        value = fresh[held]
-        edge = np.concatenate([[True], value[1:] != value[:-1]]) if len(held) else np.empty(0, bool)
-        number = np.cumsum(edge)
-        several = np.bincount(number)[number] > 1 if len(held) else edge
-        held, number = held[several], number[several]
-        interval = np.full(len(data), -1, np.int64)
-        interval[held] = number
-        alive = held[before[held] != 0]
+        interval = interval[source]
+        np.not_equal(interval[1:], interval[:-1], out=edge[1:-1])
+        edge[1:-1] |= parts
+        alone = edge[:-1] & edge[1:]
+        alone |= interval < 0
+        alone[:ended] = True
+        interval = np.cumsum(edge[:-1], dtype=np.int32)
+        interval[alone] = -1
+    held = np.flatnonzero(interval >= 0)
     return order[held], interval[held]
 
 
