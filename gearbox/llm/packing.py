@@ -48,7 +48,7 @@ class WordTable:
         norms = (spec.get("normalizer") or {}).get("normalizers", [])
         self.any_case = any(n.get("type") == "Lowercase" for n in norms)
         self.special = [t["content"].lower() for t in spec.get("added_tokens", [])]
-        self.table = ChunkTable(self._segment, (pa.binary(),))
+        self.table = ChunkTable(self._segment, (pa.binary(),), max_entries=600_000)
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
