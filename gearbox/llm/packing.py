@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -55,10 +56,15 @@ class WordTable:
         return [array("I", e.ids).tobytes() for e in found]
 
     def _segment(self, words: list[str]) -> list[tuple[bytes]]:
-        """Words that differ only in a closing mark share their letters' ids."""
-        cut = [(w[:-1], w[-1]) if w[-1:] in {".", ",", "!", "?", ";", ":"} and w[:-1].isalpha() else (w, "") for w in words]
-        parts = list({p for pair in cut for p in pair})
-        ids = dict(zip(parts, self._ids(parts)))
+        """Words that differ only in closing marks share their letters' ids."""
+        cut = []
+        for word in words:
+            letters = word.rstrip(punctuation)
+            cut.append((letters, word[len(letters):]) if letters.isalpha() else (word, ""))
+        known = self.table.known
+        ids = {p: known[p][0] for pair in cut for p in pair if p in known}
+        parts = list({p for pair in cut for p in pair if p not in ids})
+        ids.update(zip(parts, self._ids(parts)))
         return [(ids[a] + ids[b],) for a, b in cut]
 
     def encode(self, texts: pa.Array) -> list[bytes]:
