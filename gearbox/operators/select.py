@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gearbox.operators.window import global_cumsum
+from gearbox.operators.window import exact_quantiles, global_cumsum
 
 
 def select_columns(df: DataFrame, names: Sequence[str] | None = None, like: str | None = None,
@@ -122,10 +122,8 @@ def cut(col: str, edges: Sequence[float], labels: Sequence[str] | None = None, r
 
 def qcut(df: DataFrame, col: str, q: int, out: str = "bin") -> DataFrame:
     """Equal-frequency bins from exact quantile edges (ties share a bin, so bins can be
-    uneven); the edges come from one aggregation and are applied as a ``cut``."""
-    probs = [i / q for i in range(q + 1)]
-    edges = df.agg(F.percentile(F.col(col).cast("double"), probs).alias("e")).first()["e"]
-    edges = sorted(set(float(e) for e in edges))
+    uneven), applied as a ``cut``."""
+    edges = sorted(set(exact_quantiles(df, col, [i / q for i in range(q + 1)])))
     return df.withColumn(out, cut(col, edges, right=True, include_lowest=True))
 
 

@@ -114,6 +114,22 @@ def global_cumsum(df: DataFrame, order: str, cols: Sequence[str], buckets: int =
     return d.drop("_bkt", *[f"_o_{c}" for c in cols])
 
 
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact quantiles with linear interpolation (NULLs skipped; ``None`` without values).
+
+    They are read off running counts per distinct value, so no task holds the column.
+    """
+    counts = df.select(F.col(col).cast("double").alias("x")).where("x is not null").groupBy("x").agg(F.count(F.lit(1)).alias("c"))
+    n = counts.agg(F.sum("c")).first()[0]
+    if not n:
+        return [None] * len(probs)
+    places = [p * (n - 1) for p in probs]
+    upto = F.col("c_before") + F.col("c")
+    at = [F.min(F.when(upto > k, F.col("x"))) for p in places for k in (math.floor(p), math.ceil(p))]
+    found = global_cumsum(counts, "x", ["c"]).agg(F.array(*at)).first()[0]
+    return [lo + (hi - lo) * (p % 1) for p, lo, hi in zip(places, found[::2], found[1::2])]
+
+
 def dense_index(df: DataFrame, col: str, out: str = "idx", buckets: int = 64) -> DataFrame:
     """Distinct values of ``col`` numbered 0..n-1 without a single-task window.
 

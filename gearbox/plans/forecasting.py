@@ -72,9 +72,11 @@ def monthly_claims_ljung_box(spark: SparkSession, base_dir: str, lags: int = 12)
     q = ne * (ne + 2) * sum(F.pow(F.col(f"r{k}"), 2) / (ne - k) for k in range(1, lags + 1))
     dw = e.withColumn("_de", F.col("e") - F.lag("e").over(w)).groupBy("mdl_nm").agg(
         (F.sum(F.col("_de") * F.col("_de")) / F.sum(F.col("e") * F.col("e"))).alias("dw"))
-    out = a.join(dw, on="mdl_nm").withColumn("q", F.when(F.col("n") > lags + 1, q))
+    # a model with a single month has no differences, and still gets its row
+    out = s.select("mdl_nm").distinct().join(a, on="mdl_nm", how="left").join(dw, on="mdl_nm", how="left")
+    out = out.withColumn("q", F.when(F.col("n") > lags + 1, q))
     return out.select(
-        "mdl_nm", F.col("n").cast("int"), "q", F.when(F.col("n") > lags + 1, dist.chi2_pvalue(F.col("q"), F.lit(lags))).alias("p_value"),
+        "mdl_nm", F.coalesce("n", F.lit(0)).cast("int").alias("n"), "q", F.when(F.col("n") > lags + 1, dist.chi2_pvalue(F.col("q"), F.lit(lags))).alias("p_value"),
         F.when(F.col("n") > lags + 1, F.col("dw")).alias("dw"),
     )
 

@@ -12,7 +12,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gearbox.functions import distributions as dist
@@ -136,49 +136,62 @@ def symptom_factory_chi_square(spark: SparkSession, base_dir: str) -> DataFrame:
     return s.select("n", "chi2", "dof", dist.chi2_pvalue(F.col("chi2"), F.col("dof")).alias("p_value"))
 
 
-def _replicate_sums(values: DataFrame, key: str, replicates: int, seed: int, mode: str, p_col: str | None = None,
+def _replicate_sums(values: DataFrame, key: str, replicates: int, seed: int, taken: np.ndarray | None = None,
                     buckets: int = 64) -> DataFrame:
     """Per ``key`` and replicate, the resampled total weight and weighted sum.
 
-    ``values`` holds one row per (key, distinct value) with its count ``c``.
-    Rows are spread over ``buckets`` hash buckets per key; each (key, bucket) group
-    draws its counts with a generator seeded by the key hash and bucket, in
-    chunks, so the result does not depend on partitioning.
+    ``values`` holds one row per (key, distinct value) with its count ``c``, spread over
+    ``buckets`` hash buckets per key.  A copy of a value weighs Poisson(1), or, where
+    ``taken`` says how many copies each bucket gives to each replicate, just that many are
+    drawn without replacement.  Generators are seeded by key and bucket, so the result does
+    not depend on partitioning.
     """
     schema = f"{key} string, b int, sw double, swx double"
-    cols = [key, "x", "c", "_h", "_bkt"] + ([p_col] if p_col else [])
 
     def draw(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("x", kind="mergesort")
-        rng = np.random.default_rng([seed, int(pdf["_h"].iloc[0]) & 0x7FFFFFFF, int(pdf["_bkt"].iloc[0])])
+        bucket = int(pdf["_bkt"].iloc[0])
+        rng = np.random.default_rng([seed, int(pdf["_h"].iloc[0]) & 0x7FFFFFFF, bucket])
         sw = np.zeros(replicates)
         swx = np.zeros(replicates)
         x = pdf["x"].to_numpy(float)
         c = pdf["c"].to_numpy(np.int64)
-        p = float(pdf[p_col].iloc[0]) if p_col else None
-        step = max(1, 2_000_000 // replicates)
-        for i in range(0, len(x), step):
-            cc = c[i:i + step, None]
-            w = rng.poisson(cc, size=(len(cc), replicates)) if mode == "poisson" else rng.binomial(cc, p, size=(len(cc), replicates))
-            sw += w.sum(axis=0)
-            swx += (w * x[i:i + step, None]).sum(axis=0)
+        if taken is not None:
+            left, rest = taken[:, bucket].copy(), int(c.sum())
+            for value, count in zip(x, c.tolist()):
+                rest -= count
+                w = rng.hypergeometric(count, rest, left)
+                left -= w
+                sw += w
+                swx += w * value
+        else:
+            step = max(1, 2_000_000 // replicates)
+            for i in range(0, len(x), step):
+                w = rng.poisson(c[i:i + step, None], size=(len(c[i:i + step]), replicates))
+                sw += w.sum(axis=0)
+                swx += (w * x[i:i + step, None]).sum(axis=0)
         return pd.DataFrame({key: pdf[key].iloc[0], "b": np.arange(replicates, dtype=np.int32), "sw": sw, "swx": swx})
 
-    prepared = values.withColumn("_h", F.xxhash64(key)).withColumn("_bkt", F.pmod(F.xxhash64("x"), F.lit(buckets)))
+    prepared = values.withColumn("_h", F.xxhash64(key)).withColumn("_bkt", _bucket(buckets))
     # an explicit partition count: adaptive execution would otherwise merge these few,
     # small-in-bytes but CPU-heavy groups into one or two tasks
-    spread = prepared.select(*cols).repartition(buckets * max(1, values.sparkSession.sparkContext.defaultParallelism // 8), key, "_bkt")
+    spread = prepared.select(key, "x", "c", "_h", "_bkt").repartition(
+        buckets * max(1, values.sparkSession.sparkContext.defaultParallelism // 8), key, "_bkt")
     parts = spread.groupBy(key, "_bkt").applyInPandas(draw, schema=schema)
     return parts.groupBy(key, "b").agg(F.sum("sw").alias("sw"), F.sum("swx").alias("swx"))
 
 
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("x"), F.lit(buckets))
+
+
 def amount_bootstrap(spark: SparkSession, base_dir: str, replicates: int = 1000, seed: int = 20170630) -> DataFrame:
     """Poisson bootstrap of the mean amount per part family: each distinct amount with
     count ``c`` gets a Poisson(c) weight per replicate."""
     vals = family_amounts(spark, base_dir)
     exact = vals.groupBy("part_family").agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg("x").alias("mean"))
     counts = vals.groupBy("part_family", "x").agg(F.count(F.lit(1)).alias("c"))
-    reps = _replicate_sums(counts, "part_family", replicates, seed, "poisson").where(F.col("sw") > 0)
+    reps = _replicate_sums(counts, "part_family", replicates, seed).where(F.col("sw") > 0)
     boot = reps.withColumn("m", F.col("swx") / F.col("sw")).groupBy("part_family").agg(
         F.stddev_samp("m").alias("boot_se"), F.percentile("m", 0.025).alias("lo"), F.percentile("m", 0.975).alias("hi")
     )
@@ -190,34 +203,33 @@ def factory_permutation_test(spark: SparkSession, base_dir: str, a: str = GROUP_
     return permutation_test_values(factory_amounts(spark, base_dir), a, b, replicates, seed)
 
 
-def permutation_test_values(values: DataFrame, a: str, b: str, replicates: int = 10000, seed: int = 20170630) -> DataFrame:
+def permutation_test_values(values: DataFrame, a: str, b: str, replicates: int = 10000, seed: int = 20170630,
+                            buckets: int = 64) -> DataFrame:
     """Monte-Carlo permutation test of mean_a - mean_b (one-sided) over ``values(g, x)``.
 
-    Each pooled copy of a value joins group a with probability n_a / N; given
-    the realised size the assignment is a uniform random relabelling, so this
-    samples the permutation distribution without gathering the pool in one task.
+    Each replicate deals the pooled values anew into groups of the same sizes: the places
+    of group a are first split over hash buckets of the values, then drawn inside each
+    bucket, so no task holds the pool.  The pool may have up to a billion values.  Without
+    values in either group there is no p-value.
     """
-    v = values.where(F.col("g").isin(a, b))
-    s = v.agg(
-        F.count_if(F.col("g") == a).alias("n_a"), F.count_if(F.col("g") == b).alias("n_b"),
-        F.avg(F.when(F.col("g") == a, F.col("x"))).alias("ma"), F.avg(F.when(F.col("g") == b, F.col("x"))).alias("mb"),
-        F.sum("x").alias("tot"),
-    )
-    counts = v.groupBy("x").agg(F.count(F.lit(1)).alias("c")).withColumn("pool", F.lit("pool"))
-    counts = counts.crossJoin(F.broadcast(s.select((F.col("n_a") / (F.col("n_a") + F.col("n_b"))).alias("_pa"))))
-    # one pooled key: about 2,000 distinct values per group keeps each draw vectorised
-    # and spreads a large pool over many tasks
-    buckets = max(8, min(4096, counts.count() // 2000 + 1))
-    reps = _replicate_sums(counts, "pool", replicates, seed, "binomial", p_col="_pa", buckets=buckets)
-    j = reps.crossJoin(F.broadcast(s))
-    n = F.col("n_a") + F.col("n_b")
-    diff = F.col("swx") / F.col("sw") - (F.col("tot") - F.col("swx")) / (n - F.col("sw"))
-    obs = F.col("ma") - F.col("mb")
-    valid = (F.col("sw") > 0) & (F.col("sw") < n)
-    return j.agg(
-        F.first("n_a").cast("bigint").alias("n_a"), F.first("n_b").cast("bigint").alias("n_b"),
-        F.first(obs).alias("observed"),
-        (F.sum(F.when(valid & (diff >= obs - 1e-9 * F.abs(obs)), 1).otherwise(0)) / F.count_if(valid)).alias("p_value"),
+    v = values.where(F.col("g").isin(a, b)).where(F.col("x").isNotNull()).withColumn("x", F.col("x").cast("double"))
+    counts = v.groupBy("x").agg(F.count_if(F.col("g") == a).alias("ca"), F.count(F.lit(1)).alias("c"))
+    per = counts.groupBy(_bucket(buckets).alias("bucket")).agg(
+        F.sum("c").alias("n"), F.sum("ca").alias("na"), F.sum(F.col("c") * F.col("x")).alias("t"), F.sum(F.col("ca") * F.col("x")).alias("ta"),
+    ).toPandas().sort_values("bucket")
+    n, n_a, total, total_a = int(per["n"].sum()), int(per["na"].sum()), float(per["t"].sum()), float(per["ta"].sum())
+    n_b = n - n_a
+    if not n_a or not n_b:
+        return values.sparkSession.createDataFrame([(n_a, n_b, None, None)], "n_a bigint, n_b bigint, observed double, p_value double")
+    sizes = np.zeros(buckets, dtype=np.int64)
+    sizes[per["bucket"].to_numpy(np.int64)] = per["n"]
+    taken = np.random.default_rng(seed).multivariate_hypergeometric(sizes, n_a, size=replicates, method="marginals")
+    reps = _replicate_sums(counts.withColumn("pool", F.lit("pool")), "pool", replicates, seed, taken, buckets)
+    observed = total_a / n_a - (total - total_a) / n_b
+    diff = F.col("swx") / n_a - (total - F.col("swx")) / n_b
+    return reps.agg(
+        F.lit(n_a).cast("bigint").alias("n_a"), F.lit(n_b).cast("bigint").alias("n_b"), F.lit(observed).alias("observed"),
+        F.avg((diff >= observed - 1e-9 * abs(observed)).cast("double")).alias("p_value"),
     )
 
 
@@ -305,7 +317,7 @@ def claim_cost_ols(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, t double, p_value double, r2 double, aic double")
 
 
-def labor_normality(spark: SparkSession, base_dir: str) -> DataFrame:
+def labor_normality(spark: SparkSession, base_dir: str, run: int = 10_000) -> DataFrame:
     """Shapiro-Wilk W (Royston's weights and p-value) and D'Agostino K-squared of labour hours.
 
     Order statistics come from counts per distinct value and a distributed
@@ -317,7 +329,11 @@ def labor_normality(spark: SparkSession, base_dir: str) -> DataFrame:
     mom = h.agg(F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.var_samp("x").alias("var"),
                 F.skewness("x").alias("g1"), F.kurtosis("x").alias("g2"))
     counts = global_cumsum(h.groupBy("x").agg(F.count(F.lit(1)).alias("c")), "x", ["c"])
-    pos = counts.select("x", F.explode(F.sequence(F.col("c_before") + 1, F.col("c_before") + F.col("c"))).alias("i"))
+    # positions are made in runs of bounded length, dealt over all tasks: a few values may hold most rows
+    end = F.col("c_before") + F.col("c")
+    runs = counts.select("x", end.alias("end"), F.explode(F.sequence(F.col("c_before") + 1, end, F.lit(run).cast("bigint"))).alias("i"))
+    runs = runs.repartition("i")
+    pos = runs.select("x", F.explode(F.sequence("i", F.least(F.col("end"), F.col("i") + run - 1))).alias("i"))
     pos = pos.crossJoin(F.broadcast(mom.select("n")))
     pos = pos.withColumn("m", dist.normal_quantile((F.col("i") - 0.375) / (F.col("n") + 0.25)))
     agg = pos.agg(

@@ -79,6 +79,7 @@ def read_records(spark: SparkSession, path: str, sep: str = ":") -> DataFrame:
 def read_archives(spark: SparkSession, pattern: str, member_suffix: str = ".csv", sep: str = ",") -> DataFrame:
     """Rows of delimited members inside many zip archives: archives are listed by Spark
     (``binaryFile``) and each one is opened inside a task."""
+    import csv
     import io
     import zipfile
 
@@ -91,12 +92,10 @@ def read_archives(spark: SparkSession, pattern: str, member_suffix: str = ".csv"
                     for name in z.namelist():
                         if not name.endswith(member_suffix):
                             continue
-                        text = z.read(name).decode("utf-8")
-                        lines = text.splitlines()
-                        if not lines:
+                        text = io.StringIO(z.read(name).decode("utf-8"), newline="")
+                        header, *rows = [r for r in csv.reader(text, delimiter=sep) if r] or [[]]
+                        if not header:
                             continue
-                        header = lines[0].split(sep)
-                        rows = [ln.split(sep) for ln in lines[1:] if ln]
                         yield pd.DataFrame({"archive": path, "member": name,
                                             "fields": [dict(zip(header, r)) for r in rows]})
 
