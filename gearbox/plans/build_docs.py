@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gearbox.plans.common import table
+from gearbox.session import written
 
 # Feature groups that get a column of their own in the feature pivot.
 FEATURE_GROUPS = ("ENGINE", "TRANSMISSION", "DRIVETRAIN")
@@ -19,7 +20,7 @@ def build_doc_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
     d = table(spark, base_dir, "build_docs")
     o = d.select("vin_sk", "received_ts", "doc", F.explode("doc.invoice.orders").alias("o"))
     f = o.select("*", F.explode("doc.features").alias("f"))
-    return f.select(
+    flat = f.select(
         "vin_sk", "received_ts",
         F.col("doc.vin").alias("vin"),
         F.to_date(F.col("doc.build_date"), "yyyy-MM-dd").alias("build_date"),
@@ -34,10 +35,7 @@ def build_doc_flatten(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("f.feature_code").alias("feature_code"), F.col("f.engineer_desc").alias("feature_desc"),
         F.col("f.family_desc").alias("family_desc"), F.col("f.group_type").alias("group_type"),
     )
-
-
-def save_flat(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    return written(flat, "build-features")
 
 
 def build_feature_pivot(spark: SparkSession, base_dir: str, groups: Sequence[str] = FEATURE_GROUPS) -> DataFrame:

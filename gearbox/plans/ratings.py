@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gearbox.operators.joins import broadcast_if_small
 from gearbox.operators.window import dense_index
 from gearbox.plans.common import table
+from gearbox.session import written
 
 
 def latest_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -52,16 +53,18 @@ def rating_item_similarity(spark: SparkSession, base_dir: str, k: int = 10) -> D
 
 def rating_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Leave-one-out item-based prediction of each rating from the owner's other ratings,
-    weighted by positive item similarity; NULL when no positive neighbour was rated."""
+    weighted by positive item similarity; NULL when no positive neighbour was rated.  The
+    error over all predictions is written beside them."""
     r = latest_ratings(spark, base_dir)
     sims = item_similarity(r).where(F.col("sim") > 0).select("i", "j", "sim")
     target = r.select("owner_id", F.col("item_key").alias("i"), "rating")
     others = r.select("owner_id", F.col("item_key").alias("j"), F.col("rating").alias("rj"))
     j = target.join(others, on="owner_id").where(F.col("i") != F.col("j")).join(sims, on=["i", "j"])
     pred = j.groupBy("owner_id", "i").agg((F.sum(F.col("sim") * F.col("rj")) / F.sum("sim")).alias("predicted"))
-    return target.join(pred, on=["owner_id", "i"], how="left").select(
-        "owner_id", F.col("i").alias("item_key"), "rating", "predicted"
-    )
+    found = written(target.join(pred, on=["owner_id", "i"], how="left").select(
+        "owner_id", F.col("i").alias("item_key"), "rating", "predicted"), "rating-predictions")
+    written(prediction_rmse(found), "rating-predictions-error")
+    return found
 
 
 def prediction_rmse(pred: DataFrame) -> DataFrame:
@@ -91,16 +94,16 @@ def fit_als(train: DataFrame, rank: int = 6, reg: float = 0.3, iters: int = 10,
 
 
 def rating_factorization(spark: SparkSession, base_dir: str) -> DataFrame:
-    """ALS on the training ratings; one row per held-out rating with its prediction."""
-    train, test, _ = factorization_split(spark, base_dir)
+    """ALS on the training ratings; one row per held-out rating with its prediction.  Each
+    owner's best unrated items are written beside them."""
+    train, test, items = factorization_split(spark, base_dir)
     model = fit_als(train)
+    written(top_unrated(model, train, items), "unrated-items")
     return model.transform(test).select("owner_id", "item_key", "rating", F.col("prediction").cast("double").alias("predicted"))
 
 
-def top_unrated(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
-    """Side output: the ``n`` best-scored items each owner has not rated."""
-    train, _, items = factorization_split(spark, base_dir)
-    model = fit_als(train)
+def top_unrated(model, train: DataFrame, items: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` best-scored items each owner has not rated."""
     # the catalogue is small, so every item is scored and the rated ones removed exactly
     rec = model.recommendForAllUsers(items.count()).select("u", F.explode("recommendations").alias("r"))
     rec = rec.select("u", F.col("r.it").alias("it"), F.col("r.rating").alias("score"))

@@ -25,6 +25,7 @@ from gearbox.plans.common import (
     month_text,
     table,
 )
+from gearbox.session import written
 
 DEC = "decimal(22,2)"
 
@@ -97,18 +98,14 @@ def defect_rate_report(spark: SparkSession, base_dir: str, codes: Sequence[str]
             F.coalesce("early_claims", F.lit(0)).alias("early_claims"),
         )
     )
-    return filled.select(
+    report = filled.select(
         *cohort,
         F.months_between("month", "first_month").cast("int").alias("mfss"),
         month_text("month").alias("ro_month"),
         F.sum("sales").over(w).cast("bigint").alias("cum_sales"),
         (F.sum("claims").over(w) + F.col("early_claims")).cast("bigint").alias("cum_claims"),
     ).withColumn("cum_defect_rate", (F.lit(100.0) * F.col("cum_claims") / F.col("cum_sales")).cast("double"))
-
-
-def save_report(df: DataFrame, path: str) -> None:
-    """Write a report table, replacing the previous version at ``path``."""
-    df.write.mode("overwrite").parquet(path)
+    return written(report, "defect-rate-report")
 
 
 def sales_claims_summary(spark: SparkSession, base_dir: str, codes: Sequence[str] = DEFAULT_CODES) -> DataFrame:
@@ -571,12 +568,15 @@ def claim_reporting_lag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeat_repair_rate(spark: SparkSession, base_dir: str, days: int = 90) -> DataFrame:
     """Share of each repairing dealer's claims followed, within ``days`` of the repair, by
-    another claim on the same vehicle and failed part (a repeat repair).  The ordering
+    another claim on the same vehicle and failed part (a repeat repair).  Claims of the last
+    ``days`` days don't count yet, as their repeats may still come.  The ordering
     window runs per (vehicle, part), which holds a handful of claims."""
     c = _cur(spark, base_dir, "vin_sk", "fail_part_no", "ro_date", "dealer_cd")
     w = Window.partitionBy("vin_sk", "fail_part_no").orderBy("ro_date", "clm_sk")
     nxt = F.lead("ro_date").over(w)
     c = c.withColumn("repeat", F.coalesce(F.datediff(nxt, F.col("ro_date")) <= days, F.lit(False)))
+    last = c.agg(F.date_sub(F.max("ro_date"), days).alias("_last"))
+    c = c.crossJoin(F.broadcast(last)).where(F.col("ro_date") <= F.col("_last"))
     return c.groupBy("dealer_cd").agg(
         F.count(F.lit(1)).cast("bigint").alias("claims"),
         F.count_if("repeat").cast("bigint").alias("repeats"),

@@ -7,7 +7,7 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 _SHIPPED: dict[int, str] = {}
@@ -96,3 +96,11 @@ def use_checkpoints(spark: SparkSession) -> None:
             spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
         else:
             checkpoint_root(spark)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a new version of the table ``name`` under the checkpoint root, and
+    read back.  Earlier versions stay until their owner removes them."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
