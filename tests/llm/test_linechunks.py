@@ -54,3 +54,19 @@ def test_repeats_within_a_text_and_empty_table(spark):
     left = drop_repeated_lines(df).first()
     assert set(left.text.split("\n")) == set(block) and 80 <= left.n_cut <= 100
     assert drop_repeated_lines(df.limit(0)).collect() == []
+
+
+def test_every_passage_of_over_fifty_words_goes_to_the_line(spark):
+    """Passages made up for the test: one long line, a few lines, blank lines between."""
+    words = lambda seed, n: " ".join(str(random.Random(seed).randrange(10**6)) + f"w{i}" for i in range(n))
+    docs, want = [], {}
+    for i, sizes in enumerate([(51,), (60,), (26, 25), (20, 20, 11), (51, 1, 1), (1, 1, 51), (1, 0, 49, 0, 1), (1,) * 51, (9,) * 7, (30, 30, 30, 2)] * 3):
+        passage = [words(1000 * i + k, n) for k, n in enumerate(sizes)]
+        own = [[words(10**6 + 10 * i + k, 7)] for k in range(4)]
+        docs += [(i, "\n".join(own[0] + passage + own[1])), (100 + i, "\n".join(own[2] + passage + own[3]))]
+        want |= {i: docs[-2][1], 100 + i: "\n".join(own[2] + own[3])}
+    short = words(5, 50)
+    docs += [(300, short), (301, short)]
+    want |= {300: short, 301: short}
+    df = spark.createDataFrame(docs, "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.text for r in drop_repeated_lines(df).collect()} == want
