@@ -9,6 +9,8 @@ equal hashes, so only those runs are ever compared:
    the parts of a run that repeats itself.  Their texts meet by hash.  Breadth-first backward extension on the Burrows-Wheeler transform of these
    texts splits their suffixes by common prefixes of increasing length and stops at
    ``length``; suffixes still together then begin with the same string.
+3. Where the texts under one hash are too many for a task, as around a passage that much of
+   the collection holds, their strings are dealt out one by one and meet by 128 bits of hash.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import functions as F
 from gearbox.llm.common import byte_slices, read, stored
 
 GRAM = 20
+MOST = 8 << 20  # sorting suffixes takes about 50 times the memory
 RUN = np.dtype([("hash", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("n", "<i4"), ("loops", "u1")])
 MARKS = "doc bigint, hash bigint, at int, n int, again boolean"
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
@@ -182,9 +185,31 @@ def shared_strings(doc: np.ndarray, at: np.ndarray, texts: list[bytes], length:
     return pa.table({"doc": doc[edge], "at": at[edge].astype(np.int32), "n": (at[last] - at[edge] + 1).astype(np.int32)})
 
 
-def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
+def single_strings(texts: DataFrame, length: int) -> DataFrame:
+    """Each string of ``length`` bytes in ``texts`` (``doc, at, text``), as its place and two hashes."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            done = 0
+            for part in byte_slices(batch.column("text"), 1 << 20):
+                doc, at = (batch.column(c).slice(done, len(part)).to_numpy(zero_copy_only=False) for c in ("doc", "at"))
+                done += len(part)
+                held = part.to_pylist()
+                data, sizes = np.frombuffer(b"".join(held), np.uint8), np.array([len(t) for t in held])
+                starts, counts = np.cumsum(sizes) - sizes, sizes - length + 1
+                within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+                each = within + np.repeat(starts, counts)
+                yield pa.RecordBatch.from_pydict({
+                    "doc": np.repeat(doc, counts), "at": (np.repeat(at, counts) + within).astype(np.int32),
+                    "one": _grams(data, length)[each].view(np.int64), "two": _grams(~data, length)[each].view(np.int64)})
+
+    return texts.select("doc", "at", "text").mapInArrow(split, "doc bigint, at int, one bigint, two bigint")
+
+
+def repeated_strings(docs: DataFrame, length: int, most: int = MOST) -> DataFrame:
     """``doc, at, n``: in document ``doc`` the ``n`` strings of ``length`` bytes from byte ``at``
-    on also start earlier.  ``docs`` has ``_id`` and ``_text`` without NULLs."""
+    on also start earlier.  ``docs`` has ``_id`` and ``_text`` without NULLs.  Texts that share
+    a hash are compared in one task up to ``most`` bytes."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,19 +238,30 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
 
     runs = docs.select("_id", "_text").mapInArrow(split, "bucket int, runs binary")
     marks = stored(runs.groupBy("bucket").applyInArrow(judged, MARKS), "runs")
-    open_ = marks.where("not again").groupBy("doc").agg(F.collect_list(F.struct("hash", "at", "n")).alias("m"))
-    data = F.col("_text").cast("binary")
-    texts = docs.join(open_, F.col("_id") == F.col("doc")).select("doc", data.alias("_data"), F.explode("m").alias("m")).select(
-        "doc", "m.at", F.pmod("m.hash", F.lit(16 * buckets)).alias("bucket"), F.substring(F.col("_data"), F.col("m.at") + 1, F.col("m.n") + length - 1).alias("text"))
+    open_ = marks.where("not again")
+    sizes = open_.groupBy("hash").agg(F.sum(F.col("n") + F.lit(length - 1)).alias("size"))
+    large = [r.hash for r in sizes.where(F.col("size") > most).collect()]  # few: each has ``most`` bytes
+
+    def cut_out(marks: DataFrame) -> DataFrame:
+        held = marks.groupBy("doc").agg(F.collect_list(F.struct("hash", "at", "n")).alias("m"))
+        return docs.join(held, F.col("_id") == F.col("doc")).select("doc", F.col("_text").cast("binary").alias("_data"), F.explode("m").alias("m")).select(
+            "doc", "m.at", F.pmod("m.hash", F.lit(16 * buckets)).alias("bucket"), F.substring(F.col("_data"), F.col("m.at") + 1, F.col("m.n") + length - 1).alias("text"))
 
     def compared(group: pa.Table) -> pa.Table:
         return shared_strings(group["doc"].to_numpy(), group["at"].to_numpy().astype(np.int64), group["text"].to_pylist(), length)
 
-    shared = texts.groupBy("bucket").applyInArrow(compared, "doc bigint, at int, n int")
-    return marks.where("again").select("doc", "at", "n").unionByName(shared)
+    texts = cut_out(open_.where(~F.col("hash").isin(large)) if large else open_)
+    found = marks.where("again").select("doc", "at", "n").unionByName(texts.groupBy("bucket").applyInArrow(compared, "doc bigint, at int, n int"))
+    if not large:
+        return found
+    strings = single_strings(stored(cut_out(open_.where(F.col("hash").isin(large))), "common-texts"), length).withColumn("place", F.struct("doc", "at"))
+    first = strings.groupBy("one", "two").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    # Written first, so that a string which many texts hold can be joined in several tasks.
+    again = strings.join(stored(first.drop("last"), "first-strings"), ["one", "two"]).where("place > first")
+    return found.unionByName(again.select("doc", "at", F.lit(1).alias("n")))
 
 
-def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100, most: int = MOST) -> DataFrame:
     """Per document ``key``, ``n_bytes``, ``n_removed``, ``n_spans`` and the bytes ``kept``.
 
     A byte goes if a string of ``length`` bytes around it also starts earlier: in a document
@@ -234,7 +270,7 @@ def drop_repeated_strings(docs: DataFrame, key: str = "doc_id", text: str = "tex
     keep everything.  What is left may end inside a character, hence bytes.
     """
     known = docs.select(F.col(key).cast("bigint").alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("_text"))
-    spans = repeated_strings(known.where("_id is not null"), length).groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
+    spans = repeated_strings(known.where("_id is not null"), length, most).groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("spans"))
 
     @F.arrow_udf("struct<n_removed bigint, n_spans bigint, kept binary>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

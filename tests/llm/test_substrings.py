@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from gearbox.llm import substrings
 from gearbox.llm.substrings import common_strings, drop_repeated_strings
 
 
@@ -53,3 +54,22 @@ def test_same_bytes_as_looking_up_every_string(spark):
     want = brute(rows, 100)
     assert {i for i in want if got[i] != want[i]} == set()
     assert drop_repeated_strings(df.limit(0)).collect() == []
+
+
+def test_texts_around_a_common_passage_need_no_single_task(spark, monkeypatch):
+    """Texts made up for the test: one passage in all of them, between letters of their own."""
+    rnd = random.Random(3)
+    letters = lambda n: "".join(rnd.choice("abcdeé ") for _ in range(n))
+    passage = letters(300)
+    rows = [(i, letters(rnd.randint(0, 150)) + passage + letters(rnd.randint(0, 150))) for i in range(150)] + [(500, "x" * 400)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+
+    def bounded(doc, at, texts, length, compare=substrings.shared_strings):
+        assert sum(map(len, texts)) < 8000
+        return compare(doc, at, texts, length)
+
+    monkeypatch.setattr(substrings, "shared_strings", bounded)
+    want = brute(rows, 100)
+    for most in (0, 2000):
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_strings(df, most=most).collect()}
+        assert got == want
