@@ -8,7 +8,8 @@ Spark SQL expressions.
 ============ =================================================== ==================================
 kind         found when                                          kept as it is
 ============ =================================================== ==================================
-card         13 to 19 digits with a right check digit            first digit, grouping
+card         13 to 19 digits with a right check digit, also      first digit, grouping
+             between other numbers
 phone        +country, then 7 to 12 digits                       country code, punctuation
 national id  ddd-dd-dddd with possible area, group and serial    punctuation
 address      four numbers up to 255                              nothing
@@ -20,6 +21,8 @@ secret       access key ids, password= and token= values         what introduces
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +36,17 @@ PATTERNS = {
     "national": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9]|-[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
-    "card": r"(?<![0-9.-])[0-9](?:[ -]?[0-9]){12,18}(?![0-9]|-[0-9])",
     "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:password|passwd|secret|token|api_key) ?= ?[\"']?[A-Za-z0-9+/_-]{8,256}",
 }
-ANY = "|".join(PATTERNS.values())
+# Numbers in a row, up to where a value of another kind starts.  Possessive, so that long rows need no stack.
+_OTHER = "|".join(PATTERNS[kind] for kind in ("email", "address", "national", "date"))
+PATTERNS["numbers"] = rf"(?<![0-9.-])[0-9](?:[0-9]|[ -](?=[0-9])(?!{_OTHER})[0-9]){{12,}}+"
+ANY = "|".join(PATTERNS[kind] for kind in ("email", "address", "national", "date", "phone", "numbers", "secret"))
+# Cards between other numbers, by number of digits: the usual 16 first, then the longest.  They
+# stand in one piece, or in groups of four digits and more, the last one aside, and then start
+# like an issuer's; any other groups of small numbers would pass the check one time in ten.
+CARDS = [rf"(?<![0-9])(?=([0-9](?:[ -]?[0-9]){{{n - 1}}})(?![0-9]))" for n in (16, 19, 18, 17, 15, 14, 13)]
+CARD_FORM = r"^[0-9]+$|^(?=[3-6]|2[2-7])(?:[0-9]{4,}[ -])+[0-9]+$"
 FIRST_DAY, DAYS = "1900-01-01", (250, 292)
 
 
@@ -91,6 +101,14 @@ def _checks_out(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _cards(row: Column) -> Column:
+    """The cards among numbers in a row; the whole row if it passes and no part of it does."""
+    digits = lambda v: F.regexp_replace(v, "[^0-9]", "")
+    parts = F.flatten(F.array(*(F.regexp_extract_all(row, F.lit(p), F.lit(1)) for p in CARDS)))
+    whole = F.filter(F.array(row), lambda v: (F.length(digits(v)) < 20) & _checks_out(digits(v)))
+    return once(F.filter(parts, lambda v: v.rlike(CARD_FORM) & _checks_out(digits(v))), lambda found: F.when(F.size(found) > 0, found).otherwise(whole))
+
+
 def _card(value: Column, key: Column) -> Column:
     def changed(digits: Column) -> Column:
         body = F.concat(F.substring(digits, 1, 1), permute_text(F.substring(digits, F.lit(2), F.length(digits) - 2), key))
@@ -159,14 +177,24 @@ def pseudonymise(text: Column, key: str) -> Column:
     """A struct of the ``text`` with every value of ``PATTERNS`` replaced, and their ``found``
     originals.  NULL stays NULL; a text without such values comes back unchanged."""
     secret = F.lit(key)
-    gaps = F.split(text, ANY, -1)
 
-    def replaced(values: Column) -> Column:
-        new = F.transform(values, lambda v: pseudonym(v, secret))
-        woven = F.zip_with(gaps, new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))
-        return F.struct(F.when(F.size(values) == 0, text).otherwise(F.array_join(woven, "")).alias("text"), values.alias("found"))
+    def woven(whole: Column, pattern: Column, new: Callable[[Column], Column]) -> Column:
+        """``whole`` with each match replaced by the text that ``new`` gives with its originals."""
+        def joined(values: Column) -> Column:
+            parts = F.zip_with(F.split(whole, pattern, -1), values, lambda a, b: F.concat(a, F.coalesce(b.text, F.lit(""))))
+            return F.struct(F.when(F.size(values) == 0, whole).otherwise(F.array_join(parts, "")).alias("text"), F.flatten(F.transform(values, lambda v: v.found)).alias("found"))
+
+        return once(F.transform(F.regexp_extract_all(whole, pattern, F.lit(0)), new), joined)
+
+    def replaced(value: Column) -> Column:
+        one = F.struct(pseudonym(value, secret).alias("text"), F.array(value).alias("found"))
+        none = F.struct(value.alias("text"), F.array().cast("array<string>").alias("found"))
+        card = lambda v: F.struct(_card(v, secret).alias("text"), F.array(v).alias("found"))
+        among = once(_cards(value), lambda cards: F.when(F.size(cards) == 0, none).otherwise(once(
+            F.concat(F.lit("(?<![0-9])(?:"), F.array_join(F.array_distinct(cards), "|"), F.lit(")(?![0-9])")), lambda p: woven(value, p, card))))
+        return F.when(value.rlike("^[0-9 -]{13,}$"), among).otherwise(one)
 
-    return F.when(text.isNotNull(), once(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)), replaced))
+    return F.when(text.isNotNull(), woven(text, F.lit(ANY), replaced))
 
 
 def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
