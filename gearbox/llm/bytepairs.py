@@ -31,7 +31,7 @@ NONE, END = -1, 256
 class Transducer:
     """Words to tokens by the ranks of one vocabulary, which must hold every single byte."""
 
-    def __init__(self, ranks: dict[bytes, int], max_steps: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], max_steps: int = 400_000):
         self.ranks, self.max_steps = ranks, max_steps
         self.bytes_of = {rank: token for token, rank in ranks.items()}
         self.child: dict[int, int] = {}
@@ -248,7 +248,7 @@ class BytePairs:
         ids = self.transducer.encode(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(pa.array(np.append(0, np.cumsum(counts)))), ids.values)
 
-    def decode(self, ids: pa.ListArray, block: int = 1 << 20) -> pa.Array:
+    def decode(self, ids: pa.ListArray, block: int = 1 << 18) -> pa.Array:
         """The text of each list of ids.  Tokens become bytes block by block, wherever a block ends."""
         bounds, texts, parts, stream = ids.offsets.to_numpy(), [], [], Utf8Stream()
         for at in range(bounds[0], max(bounds[-1], bounds[0] + 1), block):
@@ -281,7 +281,7 @@ def encode_bytes(text: Column, ranks: str) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = _vocabulary(ranks)
         for batch in batches:
-            yield in_slices(batch, vocabulary.encode, pa.list_(pa.int32()))
+            yield in_slices(batch, vocabulary.encode, pa.list_(pa.int32()), limit=1 << 20)
 
     return encoded(text)
 

@@ -50,10 +50,10 @@ def byte_slices(texts: pa.Array, limit: int = 4 << 20) -> Iterator[pa.Array]:
         yield texts.slice(start)
 
 
-def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], empty: pa.DataType) -> pa.Array:
+def in_slices(texts: pa.Array, work: Callable[[pa.Array], pa.Array], empty: pa.DataType, limit: int = 4 << 20) -> pa.Array:
     """``work`` applied slice by slice to one Arrow batch (NULL texts count as empty)."""
     filled = pa.compute.fill_null(texts.cast(pa.string()), "")
-    parts = [work(s) for s in byte_slices(filled)]
+    parts = [work(s) for s in byte_slices(filled, limit)]
     pa.default_memory_pool().release_unused()
     return pa.concat_arrays(parts) if parts else pa.array([], empty)
 

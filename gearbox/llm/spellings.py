@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gearbox.llm.common import stored
+from gearbox.llm.common import byte_slices, stored
 from gearbox.llm.runs import runs_of
 
 # A block of a filter has 64 bits, for two words on average; each word sets up to five, by one
@@ -44,10 +44,11 @@ def count_words(texts: DataFrame, text: str = "text", min_length: int = 5, min_c
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, _, _ = runs_of(batch.column(0), latin_letters)
-            n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
-            found = pa.RecordBatch.from_arrays([words.dictionary, pa.array(n)], ["word", "n"])
-            yield found.filter(pc.greater_equal(pc.utf8_length(words.dictionary), min_length))
+            for part in byte_slices(pc.fill_null(batch.column(0), ""), 1 << 20):
+                words, _, _ = runs_of(part, latin_letters)
+                n = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+                found = pa.RecordBatch.from_arrays([words.dictionary, pa.array(n)], ["word", "n"])
+                yield found.filter(pc.greater_equal(pc.utf8_length(words.dictionary), min_length))
 
     words = texts.select(F.col(text).alias("text")).mapInArrow(counted, "word string, n bigint")
     return words.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
