@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gearbox.operators.joins import broadcast_if_small
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], version: str) -> DataFrame:
     """One row per ``key``: the row with the highest ``version``.
@@ -91,6 +93,25 @@ def lump_rare(df: DataFrame, col: str, min_count: int, other: str = "Other", out
     return joined.withColumn(out, F.when(F.col("_rare"), F.lit(other)).otherwise(F.col(col))).drop("_rare")
 
 
+def fill_by_group(df: DataFrame, by: str, how: dict[str, str]) -> DataFrame:
+    """NULLs of each column in ``how`` filled from its group: by the ``mean``, the ``median`` or
+    the ``mode`` (ties: the smallest value) of the values there.  ``<column>_filled`` says where
+    a value was missing.  NULL keys are one group; without any value a group keeps its NULLs.
+
+    Only one row per group is joined back, so a large group needs no task of its own.
+    """
+    summary = {"mean": F.avg, "median": F.median}
+    df = df.withColumns({f"{c}_filled": F.col(c).isNull() for c in how})
+    stats = [df.groupBy(by).agg(*[summary[m](c).alias(f"_{c}") for c, m in how.items() if m != "mode"], F.lit(True).alias("_group"))]
+    for c in (c for c, m in how.items() if m == "mode"):
+        counts = df.where(F.col(c).isNotNull()).groupBy(by, c).agg(F.count(F.lit(1)).alias("_n"))
+        stats.append(counts.groupBy(by).agg(F.min(F.struct(-F.col("_n"), c))[c].alias(f"_{c}")))
+    for s in stats:
+        s = s.withColumnRenamed(by, "_by")
+        df = df.join(broadcast_if_small(s), df[by].eqNullSafe(s["_by"]), "left").drop("_by", "_group")
+    return df.withColumns({c: F.coalesce(c, f"_{c}") for c in how}).drop(*[f"_{c}" for c in how])
+
+
 def find_duplicates(df: DataFrame, subset: Sequence[str], ts: str | None = None) -> DataFrame:
     """Keys that occur more than once, with their copy count (and first ``ts``)."""
     aggs = [F.count(F.lit(1)).alias("copies")]

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import Any
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 
 def map_batches(df: DataFrame, fn: Callable[[pd.DataFrame], pd.DataFrame], schema: str) -> DataFrame:
@@ -29,6 +33,39 @@ def apply_groups(df: DataFrame, by: Sequence[str], order: Sequence[str], fn: Cal
     return df.groupBy(*by).applyInPandas(run, schema=schema)
 
 
+def aggregate_custom(df: DataFrame, by: Sequence[str], value: str, chunk: Callable[[pd.Series], Any],
+                     merge: Callable[[list], Any], finish: Callable[[Any], float | None], spread: int = 64) -> DataFrame:
+    """``result`` per group from a user's aggregate in three steps: ``chunk`` turns some of a
+    group's non-NULL values (maybe none) into a partial result, ``merge`` makes one of several,
+    and ``finish`` turns the last one into a number or None.
+
+    Values are reduced where they are read, and the partial results of a group meet in
+    ``spread`` tasks before the last one, so no task ever holds a group.  Partial results may be
+    any objects that can be pickled.
+    """
+    by = list(by)
+    keys = df.select(*by).schema.fields
+    partial = StructType([*keys, StructField("_part", BinaryType())])
+
+    def reduced(batches):
+        for rows in batches:
+            groups = rows.groupby(by, dropna=False, sort=False)["_value"]
+            yield pd.DataFrame([(*key, cloudpickle.dumps(chunk(values.dropna()))) for key, values in groups], columns=partial.names)
+
+    def merged(rows: pd.DataFrame) -> pd.DataFrame:
+        part = merge([cloudpickle.loads(p) for p in rows["_part"]])
+        return rows.head(1).assign(_part=[cloudpickle.dumps(part)])[partial.names]
+
+    def finished(rows: pd.DataFrame) -> pd.DataFrame:
+        part = merge([cloudpickle.loads(p) for p in rows["_part"]])
+        return rows[by].head(1).assign(result=[finish(part)])
+
+    values = df.select(*by, F.col(value).cast("double").alias("_value"))
+    parts = values.mapInPandas(reduced, partial).withColumn("_task", F.floor(F.rand(0) * spread))
+    return parts.groupBy(*by, "_task").applyInPandas(merged, partial).groupBy(*by).applyInPandas(
+        finished, StructType(keys).add("result", "double"))
+
+
 def pipe(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Compose table transforms into one lazy plan (``DataFrame.transform`` in sequence)."""
     for step in steps:

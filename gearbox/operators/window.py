@@ -39,6 +39,29 @@ def rolling(df: DataFrame, by, order, col: str, n: int, fn: str = "avg", min_per
     return df.withColumn(out or f"roll_{fn}_{col}", F.when(F.count(col).over(w) >= mp, agg(col).over(w)))
 
 
+def rolling_centred(df: DataFrame, by, order: Sequence[str], col: str, half_width: int, part: Column, out: str = "centre_mean",
+                    n_out: str = "n_window", min_periods: int = 1) -> DataFrame:
+    """Mean of ``col`` over each row and up to ``half_width`` rows on either side of it, and how
+    many those are; the mean is NULL below ``min_periods``.
+
+    ``part`` must never fall with ``order``, as a day does with a time.  Each part of a group is
+    sorted on its own, and only rows near its borders meet those of its neighbours, so one long
+    group is spread over many tasks.
+    """
+    keys = _keys(by)
+
+    def averaged(rows: DataFrame, *within: str) -> DataFrame:
+        w = Window.partitionBy(*within).orderBy(*order).rowsBetween(-half_width, half_width)
+        return rows.withColumns({n_out: F.count(F.lit(1)).over(w).cast("int"), out: F.avg(col).over(w)})
+
+    w = Window.partitionBy(*keys, "_part")
+    rows = df.withColumn("_part", part).withColumn("_edge", F.least(
+        F.row_number().over(w.orderBy(*order)), F.row_number().over(w.orderBy(*[F.desc(c) for c in order]))))
+    inner = averaged(rows, *keys, "_part").where(F.col("_edge") > half_width)
+    edges = averaged(rows.where(F.col("_edge") <= 2 * half_width), *keys).where(F.col("_edge") <= half_width)
+    return inner.unionByName(edges).withColumn(out, F.when(F.col(n_out) >= min_periods, F.col(out))).drop("_part", "_edge")
+
+
 def gaussian_smooth(df: DataFrame, by, order, col: str, half_width: int = 3, std: float = 2.0,
                     out: str = "smooth") -> DataFrame:
     """Centred Gaussian-weighted mean over rows at offsets ``-half_width..half_width``;

@@ -123,6 +123,18 @@ def field_weibull_by_cohort(spark: SparkSession, base_dir: str, code: str = "TSS
     return rel.weibull_rank_regression(units, ["mdl_yr", "mdl_nm"])
 
 
+def field_failure_forecast(spark: SparkSession, base_dir: str, code: str = "TSSW", horizon: int = 365) -> DataFrame:
+    """Failures to expect within ``horizon`` days among vehicles that still run, per model year and
+    model, to plan spare parts: each vehicle's chance follows from its age and its cohort's fit."""
+    cohort = ["mdl_yr", "mdl_nm"]
+    units = life_data(spark, base_dir, code).select(*cohort, (F.greatest("time_days", F.lit(0)) + 1).alias("time"), "failed")
+    ages = units.groupBy(*cohort, "time").agg(F.count_if(~F.col("failed")).alias("n"))
+    fit = rel.weibull_rank_regression(units, cohort).select(*cohort, "shape", "scale")
+    now, then = (F.pow((F.col("time") + h) / F.col("scale"), F.col("shape")) for h in (0, horizon))
+    return ages.join(fit, cohort).groupBy(*cohort).agg(
+        F.sum("n").alias("n_at_risk"), F.sum(F.col("n") * (1 - F.exp(now - then))).alias("expected_failures"))
+
+
 def crow_amsaa(spark: SparkSession, base_dir: str, horizon_days: float = 5479.0) -> DataFrame:
     veh = table(spark, base_dir, "vehicles").select("vin_sk", model_name().alias("mdl_nm"), "retail_sale_date")
     start = veh.where(is_sold()).groupBy("mdl_nm").agg(F.min("retail_sale_date").alias("start"))

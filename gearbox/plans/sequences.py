@@ -150,3 +150,16 @@ def laboratory_sequence_stats(spark, base_dir: str, motif: str = "ATA"):
 
     records = sequence_records(table(spark, base_dir, "sequence_files")).withColumn("_at", F.struct("file_id", "record", "seq_id"))
     return sequence_stats(records, motif, key="_at").select("_at.*", "*").drop("_at")
+
+
+def sequence_proteins(spark, base_dir: str, min_length: int = 20):
+    """Proteins that each stored sequence codes for, as pieces between stop codons, longer than
+    ``min_length``: candidates for a search in protein databases."""
+    from gearbox.plans.common import table
+
+    records = sequence_records(table(spark, base_dir, "sequence_files"))
+    dna = F.translate(F.upper("seq"), "U", "T")
+    whole = translate_codons(records.select("file_id", "record", dna.alias("seq")))
+    pieces = whole.select("file_id", F.col("record").alias("record_no"), F.posexplode(F.split("protein", r"\*")).alias("piece_no", "protein"))
+    return pieces.where(F.length("protein") > min_length).select(
+        "file_id", "record_no", (F.col("piece_no") + 1).alias("piece_no"), "protein", F.length("protein").alias("n_amino"))

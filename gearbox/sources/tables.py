@@ -85,6 +85,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "owner_ratings": _struct(
         ("rating_id", _L), ("owner_id", _L), ("item_key", _S), ("rating", _D), ("rated_ts", _TS),
     ),
+    "bulletins": _struct(("bulletin_id", _L), ("published_ts", _TS), ("html", _S)),
+    "sequence_files": _struct(("file_id", _L), ("file_nm", _S), ("content", _S)),
     "pages": _struct(("page_id", _L), ("url", _S), ("html", _S)),
     "documents": _struct(("doc_id", _L), ("text", _S), ("lang", _S), ("source", _S), ("n_chars", _L)),
 }
