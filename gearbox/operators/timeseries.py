@@ -277,3 +277,43 @@ def stl(y: np.ndarray, period: int = 12, seasonal_span: int = 7, inner: int = 2,
         seasonal = cycle - low
         trend = lowess(t, y - seasonal, trend_frac, robust_steps) if n >= 3 else y - seasonal
     return trend, seasonal, y - trend - seasonal
+
+
+def smoothed(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray | None = None):
+    """Simple (no ``beta``) or trend-following exponential smoothing of one series, for many
+    weights at once: the summed squares of the one-step errors, and the last level and trend."""
+    level, trend = np.full(alpha.shape, y[0]), np.full(alpha.shape, 0.0 if beta is None else y[1] - y[0])
+    sse = np.zeros(alpha.shape)
+    for value in y[1:]:
+        error = value - (level + trend)
+        sse += error * error
+        before, level = level, level + trend + alpha * error
+        if beta is not None:
+            trend = beta * (level - before) + (1 - beta) * trend
+    return sse, level, trend
+
+
+def fit_smoothing(y: np.ndarray, with_trend: bool, points: int = 41, starts: int = 8, rounds: int = 12):
+    """``(alpha, beta, sse, level, trend)`` with the least squared one-step errors; ``beta`` is None
+    without a trend.
+
+    The errors can have several valleys, so a grid over all weights comes first, and the search
+    goes on around each of its best ``starts`` points, in ever smaller grids.
+    """
+    def grid(centre, width):
+        axes = [np.clip(np.linspace(c - width, c + width, points), 0, 1) for c in centre]
+        return [a.ravel() for a in np.meshgrid(*axes)]
+
+    found, centres, width = [], [[0.5] * (1 + with_trend)], 0.5
+    for _ in range(rounds):
+        tried = []
+        for centre in centres:
+            weights = grid(centre, width)
+            sse = smoothed(y, *weights)[0]
+            best = np.argsort(sse, kind="stable")[: starts if len(centres) == 1 else 1]
+            tried += [(sse[i], *(w[i] for w in weights)) for i in best]
+        found = sorted([*found, *tried])[:starts]
+        centres, width = [f[1:] for f in found], width * 4 / points
+    alpha, beta = found[0][1], found[0][2] if with_trend else None
+    sse, level, trend = smoothed(y, np.array(alpha), None if beta is None else np.array(beta))
+    return float(alpha), beta, float(sse), float(level), float(trend)

@@ -171,6 +171,24 @@ def claims_holt_winters(spark: SparkSession, base_dir: str, horizon: int = 12) -
         fit, schema="mdl_nm string, h int, month date, forecast double, alpha double, beta double, gamma double")
 
 
+def claims_smoothing_forecast(spark: SparkSession, base_dir: str, horizon: int = 3) -> DataFrame:
+    """Forecasts of each model's next months by simple and by trend-following smoothing, with the
+    weights that would have forecast its past months best; none for under three months."""
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("month")
+        y, last, rows = pdf["y"].to_numpy(float), pd.Timestamp(pdf["month"].iloc[-1]), []
+        for method in "simple", "holt":
+            alpha, beta, sse, level, trend = ts.fit_smoothing(y, method == "holt") if len(y) > 2 else (None,) * 5
+            rows += [(pdf["mdl_nm"].iloc[0], method, h, (last + pd.DateOffset(months=h)).date(), alpha, beta, sse,
+                      None if level is None else level + h * trend) for h in range(1, horizon + 1)]
+        return pd.DataFrame(rows, columns=["mdl_nm", "method", "h", "month", "alpha", "beta", "sse", "forecast"])
+
+    s = _series(spark, base_dir).select("mdl_nm", "month", "y")
+    return s.groupBy("mdl_nm").applyInPandas(
+        fit, schema="mdl_nm string, method string, h int, month date, alpha double, beta double, sse double, forecast double")
+
+
 # Candidate (p, d, P, D) orders searched by the order selection.
 ORDER_GRID = [(p, d, P, D) for p in (0, 1, 2) for d in (0, 1) for P in (0, 1) for D in (0, 1)]
 
