@@ -10,17 +10,21 @@ kind         found when                                          kept as it is
 ============ =================================================== ==================================
 card         13 to 19 digits with a right check digit, also      first digit, grouping
              between other numbers
-phone        +country, then 7 to 12 digits                       country code, punctuation
+phone        +country, then 7 to 12 digits                       country code, punctuation, and
+                                                                 links across punctuation
 national id  ddd-dd-dddd with possible area, group and serial    punctuation
 address      four numbers up to 255                              nothing
 date         a day from 1900-01-01 to 2099-11-12, ISO, d.m.y, m/d/y  the way it is written
-email        name@domain                                         domain, punctuation
-secret       access key ids, password= and token= values         what introduces it
+email        name@domain                                         domain, punctuation, case, and
+                                                                 links across case
+secret       access key ids; what follows password, secret,      what introduces it, signs
+             token or api_key and = or :, up to white space
 ============ =================================================== ==================================
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,14 +33,18 @@ from pyspark.sql import functions as F
 from gearbox.llm.common import once, read
 
 ROUNDS = 8
+KEY_SETTING = "spark.gearbox.pseudonyms.key"
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+_NAMED = "(?i:password|passwd|secret|token|api_key) ?"
+# Country codes of telephone numbers: one digit, two, or else three.
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+",
     "address": rf"(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?![0-9]|\.[0-9])",
     "national": r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9]|-[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])",
     "phone": r"(?<![0-9+])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,3}(?![0-9])",
-    "secret": r"\bAKIA[0-9A-Z]{16}\b|\b(?:password|passwd|secret|token|api_key) ?= ?[\"']?[A-Za-z0-9+/_-]{8,256}",
+    "secret": rf"""\bAKIA[0-9A-Z]{{16}}\b|\b{_NAMED}(?:= ?|: ?(?=\S*[0-9!@#$%^&*])|:(?=\S))["']?[^\s"'<>]*[^\s"'<>.,;:)]""",
 }
 # Numbers in a row, up to where a value of another kind starts.  Possessive, so that long rows need no stack.
 _OTHER = "|".join(PATTERNS[kind] for kind in ("email", "address", "national", "date"))
@@ -97,6 +105,20 @@ def _in_form(form: Column, digits: Column) -> Column:
     return F.array_join(signs, "")
 
 
+def _in_case(form: Column, text: Column) -> Column:
+    """``text``, in lower case, with capitals where ``form`` has them."""
+    signs = F.zip_with(F.split(form, ""), F.split(text, ""), lambda a, b: F.when(a.between("A", "Z"), F.upper(b)).otherwise(b))
+    return F.array_join(signs, "")
+
+
+def _phone(value: Column, key: Column) -> Column:
+    def changed(digits: Column) -> Column:
+        return once(F.regexp_extract(digits, COUNTRY, 0), lambda code: _in_form(
+            value, F.concat(code, permute_text(F.substring(digits, F.length(code) + 1, F.length(digits)), key))))
+
+    return once(F.regexp_replace(value, "[^0-9]", ""), changed)
+
+
 def _checks_out(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
@@ -164,10 +186,11 @@ def _after(value: Column, key: Column, head: str) -> Column:
 def pseudonym(value: Column, key: Column) -> Column:
     """The pseudonym of one value in the form of its kind; other values stay as they are."""
     whole = lambda kind: value.rlike(rf"^(?:{PATTERNS[kind]})$")
+    name = F.substring_index(value, "@", 1)
     return (
-        F.when(value.contains("@"), F.concat(permute_text(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1)))
-        .when(value.rlike("^AKIA|="), _after(value, key, r"^AKIA|^[^=]*= ?[\"']?"))
-        .when(value.startswith("+"), _after(value, key, r"^\+(?:1(?![0-9])|[0-9]{1,3}(?![0-9])|[0-9]{2})"))
+        F.when(value.rlike(f"^AKIA|^{_NAMED}[=:]"), _after(value, key, r"^AKIA|^[^=:]*[=:] ?[\"']?"))
+        .when(value.contains("@"), F.concat(_in_case(name, permute_text(F.lower(name), key)), F.lit("@"), F.substring_index(value, "@", -1)))
+        .when(value.startswith("+"), _phone(value, key))
         .when(whole("address"), _address(value, key)).when(whole("national"), _national(value, key))
         .when(whole("date"), _date(value, key)).otherwise(_card(value, key))
     )
@@ -197,8 +220,13 @@ def pseudonymise(text: Column, key: str) -> Column:
     return F.when(text.isNotNull(), woven(text, F.lit(ANY), replaced))
 
 
-def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str = "corpus") -> DataFrame:
-    """All documents with personal data replaced by linked pseudonyms.  Set ``key`` to a
-    secret of your own: with it the original values can be recovered."""
-    docs = read(spark, base_dir, "documents").select("doc_id", pseudonymise(F.col("text"), key).alias("p"))
+def run_key(spark: SparkSession) -> str:
+    """The secret key of the session's setting ``KEY_SETTING``.  Without one a key is drawn for this
+    run: its pseudonyms link values within the run, and nobody can map them back."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
+
+
+def pseudonymised_documents(spark: SparkSession, base_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data replaced by linked pseudonyms; see ``run_key``."""
+    docs = read(spark, base_dir, "documents").select("doc_id", pseudonymise(F.col("text"), key or run_key(spark)).alias("p"))
     return docs.select("doc_id", F.col("p.text").alias("text"), F.coalesce(F.size("p.found"), F.lit(0)).alias("n_replaced"))
