@@ -13,7 +13,7 @@ from gearbox.llm.common import read, stored, tokenizer_file
 from gearbox.llm.linechunks import drop_repeated_lines
 from gearbox.llm.neardups import near_duplicates
 from gearbox.llm.packing import packed_documents
-from gearbox.llm.pseudonyms import pseudonymise
+from gearbox.llm.pseudonyms import pseudonymise, run_key
 from gearbox.llm.toxicity import fit_toxicity, labelled_sample
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -36,14 +36,19 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, that with the smallest id."""
-    others = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
-
-
-def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str = "corpus") -> DataFrame:
-    """All documents, with personal data replaced by pseudonyms."""
-    return _documents(docs.withColumn("text", pseudonymise(F.col("text"), key).text))
+    """One document of each near-duplicate group, that with the smallest id, and one of each set
+    of repeated rows."""
+    found = near_duplicates(docs).groupBy("doc_id").agg(F.bool_and("kept").alias("_kept"), F.count("*").alias("_rows"))
+    marks = stored(found.where("not _kept or _rows > 1"), "near-duplicate-marks")
+    marked = docs.join(marks, "doc_id", "left").where("coalesce(_kept, true)")
+    repeated = marked.where("_rows > 1").dropDuplicates(["doc_id", "text"])
+    return marked.where("_rows is null or _rows = 1").unionByName(repeated).select(*COLUMNS)
+
+
+def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str, key: str | None = None) -> DataFrame:
+    """All documents, with personal data replaced by pseudonyms.  The ``key`` comes from the
+    session's settings unless it is given."""
+    return _documents(docs.withColumn("text", pseudonymise(F.col("text"), key or run_key(spark)).text))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Sequence
 from typing import Any
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
@@ -44,26 +44,25 @@ def aggregate_custom(df: DataFrame, by: Sequence[str], value: str, chunk: Callab
     any objects that can be pickled.
     """
     by = list(by)
-    keys = df.select(*by).schema.fields
-    partial = StructType([*keys, StructField("_part", BinaryType())])
+    partial = StructType([*df.select(*by).schema.fields, StructField("_part", BinaryType())])
 
     def reduced(batches):
         for rows in batches:
             groups = rows.groupby(by, dropna=False, sort=False)["_value"]
-            yield pd.DataFrame([(*key, cloudpickle.dumps(chunk(values.dropna()))) for key, values in groups], columns=partial.names)
+            yield pd.DataFrame([(*key, pickle.dumps(chunk(values.dropna()))) for key, values in groups], columns=partial.names)
 
-    def merged(rows: pd.DataFrame) -> pd.DataFrame:
-        part = merge([cloudpickle.loads(p) for p in rows["_part"]])
-        return rows.head(1).assign(_part=[cloudpickle.dumps(part)])[partial.names]
+    @F.pandas_udf("binary")
+    def merged(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda some: pickle.dumps(merge([pickle.loads(p) for p in some])))
 
-    def finished(rows: pd.DataFrame) -> pd.DataFrame:
-        part = merge([cloudpickle.loads(p) for p in rows["_part"]])
-        return rows[by].head(1).assign(result=[finish(part)])
+    @F.pandas_udf("double")
+    def finished(parts: pd.Series) -> pd.Series:
+        return parts.map(lambda some: finish(merge([pickle.loads(p) for p in some]))).astype("float64")
 
     values = df.select(*by, F.col(value).cast("double").alias("_value"))
     parts = values.mapInPandas(reduced, partial).withColumn("_task", F.floor(F.rand(0) * spread))
-    return parts.groupBy(*by, "_task").applyInPandas(merged, partial).groupBy(*by).applyInPandas(
-        finished, StructType(keys).add("result", "double"))
+    some = parts.groupBy(*by, "_task").agg(merged(F.collect_list("_part")).alias("_part"))
+    return some.groupBy(*by).agg(finished(F.collect_list("_part")).alias("result"))
 
 
 def pipe(df: DataFrame, *steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
