@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from os.path import commonprefix
 
 import numpy as np
@@ -237,10 +237,15 @@ class BytePairs:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.transducer = Transducer(ranks)
-        known = self.transducer.bytes_of
+        self.ranks = ranks
+        known = {rank: token for token, rank in ranks.items()}
         self.tokens = pa.array([known.get(i) for i in range(max(known) + 1)], pa.binary())
 
+    @cached_property
+    def transducer(self) -> Transducer:
+        """Built when a text is encoded first; decoding needs none."""
+        return Transducer(self.ranks)
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text; every distinct word of the array runs through once."""
         words, counts = split_words(texts.to_pylist())
@@ -290,10 +295,8 @@ def decode_bytes(ids: Column, ranks: str) -> Column:
     """The text that ids stand for; bytes that are no UTF-8 become U+FFFD, NULL stays NULL."""
 
     @F.arrow_udf("string")
-    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = _vocabulary(ranks)
-        for batch in batches:
-            yield pc.if_else(batch.is_valid(), vocabulary.decode(batch), None)
+    def decoded(batch: pa.Array) -> pa.Array:
+        return pc.if_else(batch.is_valid(), _vocabulary(ranks).decode(batch), None)
 
     return decoded(ids)
 
@@ -302,11 +305,10 @@ def packed(ids: Column) -> Column:
     """Ids as bytes, four for each, the lowest first: the form in which token files store them."""
 
     @F.arrow_udf("binary")
-    def stored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            places = pc.multiply(batch.offsets, 4).cast(pa.int32())
-            values = batch.values.cast(pa.int32())
-            yield pa.Array.from_buffers(pa.binary(), len(batch), [None, places.buffers()[1], values.buffers()[1]])
+    def stored(batch: pa.Array) -> pa.Array:
+        places = pc.multiply(batch.offsets, 4).cast(pa.int32())
+        values = batch.values.cast(pa.int32())
+        return pa.Array.from_buffers(pa.binary(), len(batch), [None, places.buffers()[1], values.buffers()[1]])
 
     return stored(ids)
 
