@@ -12,8 +12,6 @@ import math
 import numpy as np
 import pandas as pd
 
-from gearbox.functions.distributions import norm_ppf
-
 
 def _ols(X: np.ndarray, y: np.ndarray):
     beta, *_ = np.linalg.lstsq(X, y, rcond=None)
@@ -90,64 +88,6 @@ def holt_winters(y: np.ndarray, season: int = 12, horizon: int = 12):
     return best
 
 
-def seasonal_ar_fit(y: np.ndarray, p: int, d: int, P: int, D: int, season: int = 12):
-    """Seasonal ARIMA(p, d, 0)(P, D, 0)_s by conditional least squares on the differenced
-    series.  Returns ``(coefficients, lags, sigma2, aic, n_obs)`` or None when too short."""
-    z = y.astype(float)
-    for _ in range(D):
-        z = z[season:] - z[:-season]
-    for _ in range(d):
-        z = np.diff(z)
-    lags = list(range(1, p + 1)) + [season * k for k in range(1, P + 1)]
-    lags += [season * k + i for k in range(1, P + 1) for i in range(1, p + 1)]
-    lags = sorted(set(lags))
-    m = max(lags) if lags else 0
-    if len(z) - m < len(lags) + 3:
-        return None
-    X = np.array([[1.0] + [z[t - L] for L in lags] for t in range(m, len(z))])
-    Y = z[m:]
-    beta, r = _ols(X, Y)
-    nobs = len(Y)
-    sigma2 = float(r @ r) / nobs
-    if sigma2 <= 0:
-        return None
-    k = len(beta) + 1
-    aic = nobs * math.log(sigma2) + 2 * k
-    return beta, lags, sigma2, aic, nobs
-
-
-def seasonal_ar_forecast(y: np.ndarray, fit, d: int, D: int, horizon: int, season: int = 12, level: float = 0.95):
-    """Point forecasts and normal prediction intervals, integrating the differences back."""
-    beta, lags, sigma2, _, _ = fit
-    hist = list(y.astype(float))
-    # differencing polynomial coefficients (1 - B)^d (1 - B^s)^D
-    poly = np.array([1.0])
-    for _ in range(d):
-        poly = np.convolve(poly, [1.0, -1.0])
-    for _ in range(D):
-        sp = np.zeros(season + 1)
-        sp[0], sp[season] = 1.0, -1.0
-        poly = np.convolve(poly, sp)
-    # AR polynomial on z: z_t = c + sum phi_L z_{t-L}
-    ar = np.zeros(max(lags) + 1 if lags else 1)
-    ar[0] = 1.0
-    for L, ph in zip(lags, beta[1:]):
-        ar[L] -= ph
-    full = np.convolve(ar, poly)  # full[0] = 1; y_t = c - sum_{j>=1} full[j] y_{t-j} + e
-    c = beta[0]
-    fc = []
-    for _ in range(horizon):
-        val = c - sum(full[j] * hist[-j] for j in range(1, len(full)) if j <= len(hist))
-        hist.append(val)
-        fc.append(val)
-    psi = [1.0]
-    for h in range(1, horizon):
-        psi.append(-sum(full[j] * psi[h - j] for j in range(1, min(h, len(full) - 1) + 1)))
-    z = norm_ppf(0.5 + level / 2)
-    var = np.cumsum(np.array(psi) ** 2) * sigma2
-    return [(f, f - z * math.sqrt(v), f + z * math.sqrt(v)) for f, v in zip(fc, var)]
-
-
 def series_frame(pdf: pd.DataFrame) -> np.ndarray:
     return pdf.sort_values("month")["y"].to_numpy(float)
 
@@ -209,13 +149,14 @@ def gauss_newton(f, x: np.ndarray, y: np.ndarray, p0: np.ndarray, iterations: in
     lam = 1e-3
     sse = float(((y - f(x, p)) ** 2).sum())
     for _ in range(iterations):
-        r = y - f(x, p)
+        now = f(x, p)
+        r = y - now
         J = np.empty((len(x), len(p)))
         for j in range(len(p)):
             h = 1e-6 * max(1.0, abs(p[j]))
             q = p.copy()
             q[j] += h
-            J[:, j] = (f(x, q) - f(x, p)) / h
+            J[:, j] = (f(x, q) - now) / h
         A = J.T @ J
         step = np.linalg.solve(A + lam * np.diag(np.diag(A) + 1e-12), J.T @ r)
         q = p + step

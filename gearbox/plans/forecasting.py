@@ -7,6 +7,8 @@ months, and the model fits run per model in ``applyInPandas``.
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from gearbox.functions import distributions as dist
 from gearbox.operators import timeseries as ts
+from gearbox.operators.arima import Order, fit_arima, forecast_arima
 from gearbox.plans.common import monthly_model_series
 
 SEASON = 12
@@ -189,53 +192,49 @@ def claims_smoothing_forecast(spark: SparkSession, base_dir: str, horizon: int =
         fit, schema="mdl_nm string, method string, h int, month date, alpha double, beta double, sse double, forecast double")
 
 
-# Candidate (p, d, P, D) orders searched by the order selection.
-ORDER_GRID = [(p, d, P, D) for p in (0, 1, 2) for d in (0, 1) for P in (0, 1) for D in (0, 1)]
+# Candidate orders (p, d, q, P, D, Q) of the order selection.
+ORDER_GRID = [Order(*o) for o in product(range(3), range(2), range(2), range(2), range(2), range(2))]
+
+
+def claims_order_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """AIC of every candidate ARIMA order per model, with the lowest flagged.
 
+    All orders of a model are judged by the same months, those after the first ``skipped`` ones,
+    which the largest order needs as a start.  A shorter series keeps a year to be judged by, and
+    orders that need more months before it are left out, as are fits that break down; a
+    model without any fit has one row without an order.
+    """
 
-def _fit_orders(grid):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = ts.series_frame(pdf)
-        rows = []
-        for p, d, P, D in grid:
-            try:
-                r = ts.seasonal_ar_fit(y, p, d, P, D, SEASON)
-            except np.linalg.LinAlgError:
-                r = None
+        y, rows = ts.series_frame(pdf), []
+        fitting = [o for o in ORDER_GRID if o.reach(SEASON) <= len(y) - SEASON]
+        skipped = max((o.reach(SEASON) for o in fitting), default=0)
+        for order in fitting:
+            r = fit_arima(y, order, SEASON, skipped)
             if r is not None:
-                rows.append((pdf["mdl_nm"].iloc[0], p, d, P, D, r[3], r[4]))
-        return pd.DataFrame(rows, columns=["mdl_nm", "p", "d", "seasonal_p", "seasonal_d", "aic", "n_obs"])
+                rows.append((pdf["mdl_nm"].iloc[0], *order, r.aic, r.n_obs, skipped))
+        return pd.DataFrame(rows or [(pdf["mdl_nm"].iloc[0], *[None] * 9)], columns=names)
 
-    return fit
+    schema = "mdl_nm string, p int, d int, q int, seasonal_p int, seasonal_d int, seasonal_q int, aic double, n_obs int, skipped int"
+    names = [c.split()[0] for c in schema.split(", ")]
+    # The series are small but take long, so they are kept from being merged into a task.
+    series = _series(spark, base_dir).select("mdl_nm", "month", "y").repartition(spark.sparkContext.defaultParallelism, "mdl_nm")
+    fits = series.groupBy("mdl_nm").applyInPandas(fit, schema=schema)
+    w = Window.partitionBy("mdl_nm").orderBy("aic", *names[1:7])
+    rank = F.when(F.col("aic").isNotNull(), F.row_number().over(w)).cast("int")
+    return fits.withColumn("rank", rank).withColumn("chosen", F.coalesce(F.col("rank") == 1, F.lit(False)))
 
 
-def claims_order_selection(spark: SparkSession, base_dir: str) -> DataFrame:
-    """AIC of every candidate seasonal AR order per model; failed fits are skipped; the
-    lowest-AIC order is flagged.  (AIC compares fits on their own differenced samples.)"""
-    s = _series(spark, base_dir).select("mdl_nm", "month", "y")
-    fits = s.groupBy("mdl_nm").applyInPandas(
-        _fit_orders(ORDER_GRID), schema="mdl_nm string, p int, d int, seasonal_p int, seasonal_d int, aic double, n_obs int")
-    w = Window.partitionBy("mdl_nm").orderBy("aic", "p", "d", "seasonal_p", "seasonal_d")
-    return fits.withColumn("rank", F.row_number().over(w).cast("int")).withColumn("chosen", F.col("rank") == 1)
-
-
-def claims_sarima(spark: SparkSession, base_dir: str, order=(1, 1, 0, 1), horizon: int = 12, level: float = 0.95) -> DataFrame:
-    """Seasonal ARIMA(p,d,0)(P,D,0)_12 by conditional least squares, with forecasts and
-    normal prediction intervals for the months after each model's last month."""
-    p, d, P, D = order
+def claims_sarima(spark: SparkSession, base_dir: str, order: Order = Order(0, 1, 1, 0, 1, 1), horizon: int = 12, level: float = 0.95) -> DataFrame:
+    """Seasonal ARIMA forecasts with normal prediction intervals for the months after each
+    model's last month; a series too short for the order has months without a forecast."""
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("month")
-        y = pdf["y"].to_numpy(float)
-        cols = ["mdl_nm", "h", "month", "forecast", "lo", "hi", "sigma2", "aic"]
-        r = ts.seasonal_ar_fit(y, p, d, P, D, SEASON)
-        if r is None:
-            return pd.DataFrame(columns=cols)
-        fc = ts.seasonal_ar_forecast(y, r, d, D, horizon, SEASON, level)
-        last = pd.Timestamp(pdf["month"].iloc[-1])
-        rows = [(pdf["mdl_nm"].iloc[0], h + 1, (last + pd.DateOffset(months=h + 1)).date(), f, lo, hi, r[2], r[3])
-                for h, (f, lo, hi) in enumerate(fc)]
-        return pd.DataFrame(rows, columns=cols)
+        y, last = ts.series_frame(pdf), pd.Timestamp(pdf["month"].max())
+        r = fit_arima(y, order, SEASON)
+        found = [(None,) * 3] * horizon if r is None else forecast_arima(y, r, horizon, SEASON, level)
+        rows = [(pdf["mdl_nm"].iloc[0], h, (last + pd.DateOffset(months=h)).date(), *f, r and r.sigma2, r and r.aic) for h, f in enumerate(found, 1)]
+        return pd.DataFrame(rows, columns=["mdl_nm", "h", "month", "forecast", "lo", "hi", "sigma2", "aic"])
 
     s = _series(spark, base_dir).select("mdl_nm", "month", "y")
     return s.groupBy("mdl_nm").applyInPandas(

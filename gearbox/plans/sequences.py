@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -163,3 +163,52 @@ def sequence_proteins(spark, base_dir: str, min_length: int = 20):
     pieces = whole.select("file_id", F.col("record").alias("record_no"), F.posexplode(F.split("protein", r"\*")).alias("piece_no", "protein"))
     return pieces.where(F.length("protein") > min_length).select(
         "file_id", "record_no", (F.col("piece_no") + 1).alias("piece_no"), "protein", F.length("protein").alias("n_amino"))
+
+
+def repeats(records: DataFrame, key: list[str], seq: str = "seq", min_length: int = 10) -> DataFrame:
+    """Stretches of at least ``min_length`` nucleotides that occur again in their sequence, as
+    they are (``direct``) or as reverse complement (``inverted``), and can't be made longer.
+
+    Columns: ``key``, ``kind, start1, start2, length``, places from 1.  Case makes no difference
+    and U counts as T; other symbols match nothing.  Rows with equal keys should be one record.
+
+    Each place is known by the ``min_length`` symbols from there on and the one before them.  Two
+    places with equal symbols but different ones before them begin a repeat; so only these
+    pairs are formed, as many as there are repeats.  Read backwards, the same gives the
+    ends.  With both places shifted alike, beginnings and ends take turns.
+    """
+    s = F.translate(F.upper(seq), "U", "T")
+    slab = 1000  # Cutting from a short text is quick, from a long one it isn't.
+    both = records.select(*key, s.alias("_s")).distinct().select(*key, F.length("_s").alias("_size"), F.explode(F.array(
+        F.struct(F.lit(False).alias("turned"), F.col("_s").alias("s")),
+        F.struct(F.lit(True).alias("turned"), F.reverse(F.translate("_s", "ACGT", "TGCA")).alias("s")))).alias("_d"))
+    slabs = both.where(F.col("_size") >= min_length).select(*key, "_size", "_d.turned", F.explode(F.sequence(F.lit(0), F.col("_size") - min_length, F.lit(slab))).alias("_from"), "_d.s")
+    # A dash stands before and after each sequence.
+    slabs = slabs.select(*key, "_size", "turned", "_from", F.substring(F.concat(F.lit("-"), "s", F.lit("-")), F.col("_from") + 1, F.lit(slab + min_length + 1)).alias("s"))
+    words = slabs.select(*key, "_size", "turned", "_from", "s", F.explode(F.sequence(F.lit(1), F.least(F.lit(slab), F.length("s") - min_length - 1))).alias("_i"))
+    side = lambda at: F.regexp_replace(F.substring("s", at, F.lit(1)), "[^ACGT]", "-")
+    words = words.select(*key, "_size", "turned", (F.col("_from") + F.col("_i")).alias("at"), F.substring("s", F.col("_i") + 1, F.lit(min_length)).alias("word"),
+                         side(F.col("_i")).alias("before"), side(F.col("_i") + 1 + min_length).alias("after")).where(~F.col("word").rlike("[^ACGT]"))
+
+    def edges(beside: str) -> DataFrame:
+        # Symbols that differ from the one beside; a dash differs from all, itself included.
+        others = F.filter(F.array(*map(F.lit, "ACGT-")), lambda c: (c == "-") | (c != F.col(beside)))
+        one = words.where("not turned").select(*key, "_size", "word", F.col("at").alias("a"), F.explode(others).alias("_other"))
+        two = words.select(*key, "word", "turned", F.col("at").alias("b"), F.col(beside).alias("_other"))
+        return one.join(two, [*key, "word", "_other"]).where("turned or a < b").select(
+            *key, "_size", "turned", (F.col("b") - F.col("a")).alias("shift"), "a", F.lit(beside == "after").alias("is_end"))
+
+    turns = Window.partitionBy(*key, "turned", "shift").orderBy("a", "is_end")
+    found = edges("before").unionByName(edges("after")).withColumn("last", F.lead("a").over(turns)).where("not is_end")
+    length = F.col("last") - F.col("a") + min_length
+    start2 = F.when(F.col("turned"), F.col("_size") - (F.col("a") + F.col("shift")) - length + 2).otherwise(F.col("a") + F.col("shift"))
+    return found.select(*key, F.when(F.col("turned"), "inverted").otherwise("direct").alias("kind"), F.col("a").cast("int").alias("start1"),
+                        start2.cast("int").alias("start2"), length.cast("int").alias("length")).where("start1 <= start2")
+
+
+def sequence_repeats(spark, base_dir: str, min_length: int = 10):
+    """Repeats inside each stored sequence, where copying slips and strands fold back."""
+    from gearbox.plans.common import table
+
+    records = sequence_records(table(spark, base_dir, "sequence_files")).withColumnRenamed("record", "record_no")
+    return repeats(records, ["file_id", "record_no"], min_length=min_length)
