@@ -195,7 +195,8 @@ def repeats(records: DataFrame, key: list[str], seq: str = "seq", min_length: in
         others = F.filter(F.array(*map(F.lit, "ACGT-")), lambda c: (c == "-") | (c != F.col(beside)))
         one = words.where("not turned").select(*key, "_size", "word", F.col("at").alias("a"), F.explode(others).alias("_other"))
         two = words.select(*key, "word", "turned", F.col("at").alias("b"), F.col(beside).alias("_other"))
-        return one.join(two, [*key, "word", "_other"]).where("turned or a < b").select(
+        # Spark guesses sizes from the stored texts, which are far smaller than their words.
+        return one.join(two.hint("merge"), [*key, "word", "_other"]).where("turned or a < b").select(
             *key, "_size", "turned", (F.col("b") - F.col("a")).alias("shift"), "a", F.lit(beside == "after").alias("is_end"))
 
     turns = Window.partitionBy(*key, "turned", "shift").orderBy("a", "is_end")
