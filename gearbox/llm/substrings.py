@@ -4,11 +4,13 @@ Every string of ``length`` bytes belongs to the smallest hash among its shorter
 Consecutive strings with the same smallest hash form a run; equal strings lie in runs with
 equal hashes, so only those runs are ever compared:
 
-1. A run whose whole text also stands earlier is a repeat as it is.
+1. A run whose whole text also stands earlier is a repeat as it is.  Tasks find most of these
+   among the texts they read, so a passage of many copies doesn't gather in one place.
 2. Runs that share a hash but differ in text may still have strings in common, and so may
-   the parts of a run that repeats itself.  Their texts meet by hash.  Breadth-first backward extension on the Burrows-Wheeler transform of these
-   texts splits their suffixes by common prefixes of increasing length and stops at
-   ``length``; suffixes still together then begin with the same string.
+   the parts of a run that repeats itself.  Their texts meet by hash.  Breadth-first
+   backward extension on the Burrows-Wheeler transform of these texts splits their suffixes
+   by common prefixes of increasing length and stops at ``length``; suffixes still together
+   then begin with the same string.
 3. Where the texts under one hash are too many for a task, as around a passage that much of
    the collection holds, their strings are dealt out one by one and meet by 128 bits of hash.
 """
@@ -27,6 +29,8 @@ from gearbox.llm.common import byte_slices, read, stored
 GRAM = 20
 MOST = 8 << 20  # sorting suffixes takes about 50 times the memory
 RUN = np.dtype([("hash", "<u8"), ("text", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("n", "<i4"), ("loops", "u1")])
+GATHERED = 16 << 20  # bytes of runs that a task gathers before it sends them on
+COPY = 2  # flag in ``loops``: the task that found the run has seen its text earlier
 MARKS = "doc bigint, hash bigint, at int, n int, again boolean"
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93)]
 
@@ -102,19 +106,40 @@ def text_runs(docs: list[int], texts: list[bytes], length: int) -> np.ndarray:
     return runs
 
 
-def _judged(runs: np.ndarray) -> pa.Table:
-    """Runs that repeat an earlier one, and first runs whose hash has other texts too."""
+def _sorted_by_text(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The runs by hash, text and place, and where a new hash and a new text begin."""
     runs = runs[np.lexsort((runs["at"], runs["doc"], runs["n"], runs["text"], runs["hash"]))]
     new_hash = np.ones(len(runs), bool)
     new_hash[1:] = runs["hash"][1:] != runs["hash"][:-1]
     new_text = new_hash.copy()
     new_text[1:] |= (runs["text"][1:] != runs["text"][:-1]) | (runs["n"][1:] != runs["n"][:-1])
+    return runs, new_hash, new_text
+
+
+def _again(runs: np.ndarray, new_text: np.ndarray) -> np.ndarray:
+    """Which runs stand somewhere else than the first with their text."""
     first = np.maximum.accumulate(np.where(new_text, np.arange(len(runs)), 0))
-    again = (runs["doc"] != runs["doc"][first]) | (runs["at"] != runs["at"][first])
+    return (runs["doc"] != runs["doc"][first]) | (runs["at"] != runs["at"][first])
+
+
+def _known_copies(runs: np.ndarray) -> np.ndarray:
+    """The runs, flagged ``COPY`` where their text stands earlier among them.  However often a
+    passage occurs, only its first place in each gathering is then left to compare."""
+    runs, _, new_text = _sorted_by_text(runs)
+    runs["loops"][_again(runs, new_text)] |= COPY
+    return runs
+
+
+def _judged(runs: np.ndarray) -> pa.Table:
+    """Runs that repeat an earlier one, and first runs whose hash has other texts too."""
+    known = (runs["loops"] & COPY) > 0
+    copies = runs[known]
+    runs, new_hash, new_text = _sorted_by_text(runs[~known])
+    again = _again(runs, new_text)
     group = np.cumsum(new_hash) - 1
     texts = np.bincount(group, new_text, minlength=1)
     keep = again | new_text & ((texts[group] > 1) | (runs["loops"] > 0))
-    runs, again = runs[keep], again[keep]
+    runs, again = np.concatenate([copies, runs[keep]]), np.concatenate([np.ones(len(copies), bool), again[keep]])
     return pa.table({"doc": runs["doc"], "hash": runs["hash"].view(np.int64), "at": runs["at"], "n": runs["n"], "again": again})
 
 
@@ -212,26 +237,38 @@ def repeated_strings(docs: DataFrame, length: int, most: int = MOST) -> DataFram
     a hash are compared in one task up to ``most`` bytes."""
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def packed(runs: np.ndarray) -> pa.RecordBatch:
+        runs = _known_copies(runs)
+        # Copies need no comparing any more, so they are spread by where they stand.
+        dealt = np.where(runs["loops"] & COPY, _stirred(runs["doc"].view(np.uint64) * _ODD[1]), runs["hash"])
+        bucket = (dealt % np.uint64(buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        runs, bucket = runs[order], bucket[order]
+        first = np.flatnonzero(np.diff(bucket, prepend=-1))
+        # Column by column, so that it compresses.
+        parts = [b"".join(np.ascontiguousarray(runs[a:b][c]).tobytes() for c in RUN.names) for a, b in zip(first, np.append(first[1:], len(runs)))]
+        return pa.RecordBatch.from_pydict({"bucket": pa.array(bucket[first], pa.int32()), "runs": pa.array(parts, pa.binary())})
+
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             at = 0
             for texts in byte_slices(batch.column("_text"), 1 << 20):
-                runs = text_runs(batch.column("_id").slice(at, len(texts)).to_pylist(), texts.cast(pa.binary()).to_pylist(), length)
+                held.append(text_runs(batch.column("_id").slice(at, len(texts)).to_pylist(), texts.cast(pa.binary()).to_pylist(), length))
                 at += len(texts)
-                bucket = (runs["hash"] % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                ends = np.cumsum(np.bincount(bucket, minlength=buckets))
-                parts = np.split(runs[order], ends[:-1])
-                # Column by column, so that it compresses.
-                packed = [b"".join(np.ascontiguousarray(p[c]).tobytes() for c in RUN.names) for p in parts]
-                yield pa.RecordBatch.from_pydict({"bucket": pa.array(range(buckets), pa.int32()), "runs": pa.array(packed, pa.binary())})
+                size += held[-1].nbytes
+                if size >= GATHERED:
+                    yield packed(np.concatenate(held))
+                    held, size = [], 0
+        if size:
+            yield packed(np.concatenate(held))
 
     def judged(group: pa.Table) -> pa.Table:
         found = []
-        for packed in group["runs"].to_pylist():
-            runs, at = np.empty(len(packed) // RUN.itemsize, RUN), 0
+        for part in group["runs"].to_pylist():
+            runs, at = np.empty(len(part) // RUN.itemsize, RUN), 0
             for c in RUN.names:
-                runs[c] = np.frombuffer(packed, RUN[c], len(runs), at)
+                runs[c] = np.frombuffer(part, RUN[c], len(runs), at)
                 at += runs[c].nbytes
             found.append(runs)
         return _judged(np.concatenate(found))

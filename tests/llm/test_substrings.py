@@ -73,3 +73,25 @@ def test_texts_around_a_common_passage_need_no_single_task(spark, monkeypatch):
     for most in (0, 2000):
         got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_strings(df, most=most).collect()}
         assert got == want
+
+
+def test_copies_of_a_passage_dont_gather_in_one_place(spark, monkeypatch):
+    """Texts made up for the test: 400 copies of a passage, and runs sent on in small parts."""
+    rnd = random.Random(4)
+    letters = lambda n: "".join(rnd.choice("abcdefgh ") for _ in range(n))
+    passage = letters(600)
+    rows = [(i, passage if i % 4 else letters(300)) for i in range(540)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+
+    def bounded(runs, judge=substrings._judged):
+        left = runs[(runs["loops"] & substrings.COPY) == 0]
+        assert np.unique(left[["hash", "text"]], return_counts=True)[1].max(initial=0) <= 150
+        return judge(runs)
+
+    monkeypatch.setattr(substrings, "_judged", bounded)
+    want = brute(rows, 100)
+    for gathered in (16 << 20, 1000):
+        monkeypatch.setattr(substrings, "GATHERED", gathered)
+        monkeypatch.setattr(substrings, "byte_slices", lambda texts, limit: [texts.slice(i, 8) for i in range(0, len(texts), 8)])
+        got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in drop_repeated_strings(df).collect()}
+        assert got == want
