@@ -10,6 +10,7 @@ those that can't hold a better result than the ones found are left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -77,10 +78,13 @@ def _keyed(vectors: DataFrame, pivots: Pivots) -> DataFrame:
     return vectors.select("id", "v").mapInArrow(placed, "id bigint, v array<bigint>, pivot int, ring int, distance double")
 
 
-def _routed(queries: DataFrame, pivots: Pivots, rings: list, k: int, first: bool) -> DataFrame:
-    """Sends each query to the rings to search: ``first`` to the most promising ones that
-    hold ``k`` others, later to all further ones that can match its ``least`` score."""
-    pivot, ring, lo, hi, count = (np.array([r[i] for r in rings]) for i in range(5))
+def _routed(queries: DataFrame, pivots: Pivots, rings: list, after: int, upto: int) -> DataFrame:
+    """``id, v, spots``: the rings to search for each query, by their places in ``rings``.
+
+    From the most promising ring on, these are the ones that begin between the ``after``th and
+    the ``upto``th vector and can match the query's ``least`` score.
+    """
+    pivot, lo, hi, count = (np.array([r[i] for r in rings]) for i in (0, 2, 3, 4))
 
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -89,27 +93,28 @@ def _routed(queries: DataFrame, pivots: Pivots, rings: list, k: int, first: bool
                 best = pivots.best_scores(_matrix(batch.column("v"), pivots.vectors.shape[1]), pivot, lo, hi)
                 order = np.argsort(-best, axis=1, kind="stable")
                 held = np.cumsum(count[order], axis=1) - count[order]
-                early = np.zeros(best.shape, dtype=bool)
-                np.put_along_axis(early, order, held < k + 1, axis=1)
-                if first:
-                    query, to = np.nonzero(early)
-                else:
-                    least = np.array([-np.inf if x is None else x for x in batch.column("least").to_pylist()])
-                    query, to = np.nonzero(~early & (best >= least[:, None]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(pa.array(query)), batch.column("v").take(pa.array(query)), pa.array(pivot[to], pa.int32()), pa.array(ring[to], pa.int32())],
-                    ["id", "v", "pivot", "ring"])
+                least = np.array([-np.inf if x is None else x for x in batch.column("least").to_pylist()])
+                wanted = (held >= after) & (held < upto) & (np.take_along_axis(best, order, axis=1) >= least[:, None])
+                offsets = np.append(0, np.cumsum(wanted.sum(axis=1)))
+                spots = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(order[wanted], pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("v"), spots], ["id", "v", "spots"])
 
-    return queries.mapInArrow(routed, "id bigint, v array<bigint>, pivot int, ring int")
+    return queries.select("id", "v", "least").mapInArrow(routed, "id bigint, v array<bigint>, spots array<int>")
 
 
-def _searched(asked: DataFrame, index: DataFrame, splits: DataFrame, parts: int, width: int, k: int) -> DataFrame:
+def _searched(sent: DataFrame, index: DataFrame, rings: list, width: int, k: int) -> DataFrame:
     """The ``k`` best of every block for each query sent there.  A ring with many vectors has
-    several blocks, and queries come in ``parts``."""
-    asked = asked.join(F.broadcast(splits), ["pivot", "ring"]).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    asked = asked.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).drop("blocks")
-    held = index.join(F.broadcast(splits), ["pivot", "ring"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    held = held.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).drop("blocks", "distance")
+    several blocks.  Its vectors are copied only where more than ``QUERIES`` queries ask for
+    them, and those of rings that none asks for stay where they are."""
+    asked = sent.select("id", "v", F.explode("spots").alias("spot"))
+    counts = asked.groupBy("spot").count().collect()  # a row for each ring at most
+    splits = F.broadcast(sent.sparkSession.createDataFrame(
+        [(r.spot, *rings[r.spot][:2], -(-rings[r.spot][4] // BLOCK), -(-r["count"] // QUERIES)) for r in counts],
+        "spot int, pivot int, ring int, blocks int, parts int"))
+    asked = asked.join(splits, "spot").select("id", "v", "spot", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+                                              F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"))
+    held = index.join(splits, ["pivot", "ring"]).select("id", "v", "spot", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"),
+                                                        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
 
     def best(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         rows: list[np.ndarray] = [np.empty((0, 3), dtype=np.int64)]
@@ -130,7 +135,7 @@ def _searched(asked: DataFrame, index: DataFrame, splits: DataFrame, parts: int,
         found = np.vstack(rows)
         return pa.table({"query_id": found[:, 0], "vec_id": found[:, 1], "score": found[:, 2]})
 
-    key = ["pivot", "ring", "block", "part"]
+    key = ["spot", "block", "part"]
     return asked.groupBy(*key).cogroup(held.groupBy(*key)).applyInArrow(best, "query_id bigint, vec_id bigint, score bigint")
 
 
@@ -150,20 +155,24 @@ def top_k(vectors: DataFrame, key: str, vector: str, asks: Column, k: int = 5, p
     rows = stored(vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<bigint>").alias("v"), asks.alias("asks"))
                   .where("id is not null and v is not null"), "vectors")
     size = F.aggregate("v", F.lit(0).cast("bigint"), lambda s, x: s + x * x)
-    reach, width, queries = rows.agg(F.max(size), F.max(F.size("v")), F.count_if("asks")).first()
-    if not queries:
+    reach, width, n_queries = rows.agg(F.max(size), F.max(F.size("v")), F.count_if("asks")).first()
+    if not n_queries:
         return rows.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     chosen = rows.groupBy("v").agg(F.xxhash64("v").alias("h")).orderBy("h", "v").limit(pivots).select("v").toArrow()
     centres = Pivots(_matrix(chosen["v"], max(1, width)), reach)
     index = stored(_keyed(rows, centres), "rings")
     rings = [tuple(r) for r in index.groupBy("pivot", "ring").agg(F.min("distance"), F.max("distance"), F.count(F.lit(1))).collect()]
-    splits = rows.sparkSession.createDataFrame([(r[0], r[1], -(-r[4] // BLOCK)) for r in rings], "pivot int, ring int, blocks int")
-    parts, asked = -(-queries // QUERIES), rows.where("asks").select("id", "v")
-    search = lambda sent: _searched(sent, index, splits, parts, max(1, width), k)
-    early = stored(_ranked(search(_routed(asked, centres, rings, k, first=True)), k), "first-rings")
-    least = early.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
-    late = search(_routed(asked.join(least, "id", "left"), centres, rings, k, first=False))
-    return _ranked(early.drop("rank").unionByName(late), k).select("query_id", "rank", "vec_id", "score")
+    total = sum(r[4] for r in rings)
+    queries = rows.where("asks").select("id", "v")
+    asked, best, after = queries.withColumn("least", F.lit(None).cast("bigint")), None, 0
+    # Each round searches further out, and the scores found so far close rings to the next one.
+    for upto in (k + 1, k + 1 + math.isqrt((k + 1) * total), total + 1):
+        sent = stored(_routed(asked, centres, rings, after, upto), "asked-rings")
+        new = _searched(sent, index, rings, max(1, width), k)
+        best = stored(_ranked(new if best is None else best.drop("rank").unionByName(new), k), "best-so-far")
+        least = best.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
+        asked, after = queries.join(least, "id", "left"), upto
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
