@@ -22,13 +22,15 @@ def read(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, rows_per_file: int = 0) -> DataFrame:
     """``df`` written once to the cluster's shared checkpoint folder and read back.
 
-    Cuts the lineage: a lost executor costs a reread, not the work before it.
+    Cuts the lineage: a lost executor costs a reread, not the work before it.  Parquet writers
+    and readers hold up to thousands of a file's rows at once, so rows of megabytes need
+    ``rows_per_file``; 0 means any number.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -26,6 +26,8 @@ from gearbox.llm.runs import runs_of
 # Digits, letters and all signs beyond ASCII make terms.
 TERM = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 BLOCK = 64
+# A shard takes megabytes, and a file's shards are in memory together.
+SHARDS_PER_FILE = 4
 SHARD = ("terms array<string>, texts array<int>, posts binary, starts binary, firsts binary, "
          "tops binary, top_counts binary, sizes binary, n_texts bigint, n_terms bigint")
 
@@ -229,8 +231,12 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, key: str = "item_i
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(F.col("item").alias(key), "rank", "doc_id", "score")
 
 
+def document_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A stored index of all documents."""
+    return stored(build_index(read(spark, base_dir, "documents")), "search-index", SHARDS_PER_FILE)
+
+
 def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten documents that are nearest in wording to each benchmark item, to review which
     of them give test questions away."""
-    index = stored(build_index(read(spark, base_dir, "documents")), "search-index")
-    return search(index, read(spark, base_dir, "benchmark"))
+    return search(document_index(spark, base_dir), read(spark, base_dir, "benchmark"))

@@ -4,9 +4,10 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from gearbox.llm.common import stored
-from gearbox.llm.ranking import _compress, _decompress, build_index, search
+from gearbox.llm.ranking import SHARDS_PER_FILE, _compress, _decompress, benchmark_matches, build_index, document_index, search
 
 TERMS = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -67,3 +68,18 @@ def test_numbers_of_any_size_are_kept():
     values = np.array([0, 1, 127, 128, 16383, 16384, 2**31, 5])
     data, begin = _compress(values)
     assert _decompress(data).tolist() == values.tolist() and begin[:4].tolist() == [0, 1, 2, 3]
+
+
+def test_files_of_the_index_hold_few_shards(spark, tmp_path):
+    # Parquet writers and readers hold many rows of a file at once, and a shard takes megabytes.
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        spark.createDataFrame([(i, f"cat w{i}") for i in range(40)], "doc_id bigint, text string").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+        spark.createDataFrame([("a", "w7 cat")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+        index = document_index(spark, str(tmp_path))
+        assert index.agg({"n_texts": "sum"}).first()[0] == 40
+        assert 1 < index.groupBy(F.input_file_name()).count().agg({"count": "max"}).first()[0] <= SHARDS_PER_FILE
+        assert [r.doc_id for r in benchmark_matches(spark, str(tmp_path)).where("rank < 3").orderBy("rank").collect()] == [7, 0]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
