@@ -88,3 +88,24 @@ def test_top_k_keeps_ties_and_slice_rows(spark):
     assert order.top_k(d, "v", 2, keep_ties=True).count() == 3
     got = [r.i for r in select.slice_rows(d, "i", 1, 5, 2).orderBy("i").collect()]
     assert got == [1, 3]
+
+
+def test_shuffles_start_with_more_partitions_for_larger_tables(spark):
+    from gearbox.plans.common import STORED_SHARE, spread
+
+    names = [f"spark.sql.adaptive.{x}" for x in ("coalescePartitions.initialPartitionNum", "advisoryPartitionSizeInBytes")]
+    before = {n: spark.conf.get(n, None) for n in names}
+    try:
+        for n in names:
+            spark.conf.unset(n)
+        spread(spark, STORED_SHARE)
+        assert [spark.conf.get(n, None) for n in names] == [None, "16m"]
+        spread(spark, 300 * STORED_SHARE)
+        spread(spark, 20 * STORED_SHARE)
+        assert spark.conf.get(names[0]) == "300"
+        spark.conf.set(names[1], "8m")
+        spread(spark, 301 * STORED_SHARE)
+        assert [spark.conf.get(n) for n in names] == ["301", "8m"]
+    finally:
+        for n, value in before.items():
+            spark.conf.unset(n) if value is None else spark.conf.set(n, value)
