@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Nucleotide symbols counted individually; anything else is counted as other.
 NUCLEOTIDES = ("A", "C", "G", "T")
+# Numbers of the symbols by character code, each with its complement adding up to 3.
+NO_SYMBOL = 4
+SYMBOLS = np.full(256, NO_SYMBOL, dtype=np.int8)
+SYMBOLS[[ord(c) for c in NUCLEOTIDES]] = range(4)
 
 
 def _count_char(seq, ch: str):
@@ -165,6 +171,44 @@ def sequence_proteins(spark, base_dir: str, min_length: int = 20):
         "file_id", "record_no", (F.col("piece_no") + 1).alias("piece_no"), "protein", F.length("protein").alias("n_amino"))
 
 
+def word_places(sequence: str, length: int) -> tuple[np.ndarray, ...]:
+    """Where words of ``length`` symbols begin that stand again in the sequence or, ``turned``, in
+    its reverse complement: ``turned``, the place from 1, a number for the word, and the symbols
+    before and after it."""
+    own = SYMBOLS[np.frombuffer(sequence.encode("ascii", "replace"), dtype=np.uint8)]
+    gap = np.array([NO_SYMBOL], dtype=np.int8)
+    both = np.concatenate([gap, own, gap, np.where(own < NO_SYMBOL, 3 - own, own)[::-1], gap])
+    width = min(length, 31)  # as many symbols as a 64-bit number holds
+    word = np.zeros(max(len(both) - width + 1, 0), dtype=np.int64)
+    for i in range(width):
+        word = word * 4 + (both[i:i + len(word)] & 3)
+    while width < length:
+        step = min(width, length - width)
+        short = np.unique(word, return_inverse=True)[1]
+        word, width = short[:-step] * len(short) + short[step:], width + step
+    gaps = np.concatenate([[0], np.cumsum(both == NO_SYMBOL)])
+    at = np.flatnonzero(gaps[length:] == gaps[:-length])
+    _, kind, n = np.unique(word[at], return_inverse=True, return_counts=True)
+    turned = at > len(own)
+    again = (n > 1) & (np.bincount(kind[~turned], minlength=len(n)) > 0)
+    at, turned, kind = (x[again[kind]] for x in (at, turned, kind))
+    return turned, at - turned * (len(own) + 1), kind, both[at - 1], both[at + length]
+
+
+def repeated_words(seq: Column, length: int) -> Column:
+    """The places that ``word_places`` finds in each sequence (upper case, not NULL)."""
+    kind = pa.struct([("turned", pa.bool_()), ("at", pa.int32()), ("word", pa.int64()), ("before", pa.int8()), ("after", pa.int8())])
+
+    @F.arrow_udf("array<struct<turned boolean, at int, word bigint, before tinyint, after tinyint>>")
+    def found(seqs: pa.Array) -> pa.Array:
+        rows = [word_places(s.as_py(), length) for s in seqs]
+        ends = np.cumsum([0, *(len(r[0]) for r in rows)])
+        columns = [pa.array(np.concatenate(c), f.type) for c, f in zip(zip(*rows), kind)] if rows else [pa.array([], f.type) for f in kind]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(columns, fields=list(kind)))
+
+    return found(seq)
+
+
 def repeats(records: DataFrame, key: list[str], seq: str = "seq", min_length: int = 10) -> DataFrame:
     """Stretches of at least ``min_length`` nucleotides that occur again in their sequence, as
     they are (``direct``) or as reverse complement (``inverted``), and can't be made longer.
@@ -172,35 +216,26 @@ def repeats(records: DataFrame, key: list[str], seq: str = "seq", min_length: in
     Columns: ``key``, ``kind, start1, start2, length``, places from 1.  Case makes no difference
     and U counts as T; other symbols match nothing.  Rows with equal keys should be one record.
 
-    Each place is known by the ``min_length`` symbols from there on and the one before them.  Two
+    Only words of ``min_length`` symbols that stand more than once in a sequence leave it.  Each
+    place is known by the word that begins there and the symbol before it.  Two
     places with equal symbols but different ones before them begin a repeat; so only these
     pairs are formed, as many as there are repeats.  Read backwards, the same gives the
     ends.  With both places shifted alike, beginnings and ends take turns.
     """
-    s = F.translate(F.upper(seq), "U", "T")
-    slab = 1000  # Cutting from a short text is quick, from a long one it isn't.
-    both = records.select(*key, s.alias("_s")).distinct().select(*key, F.length("_s").alias("_size"), F.explode(F.array(
-        F.struct(F.lit(False).alias("turned"), F.col("_s").alias("s")),
-        F.struct(F.lit(True).alias("turned"), F.reverse(F.translate("_s", "ACGT", "TGCA")).alias("s")))).alias("_d"))
-    slabs = both.where(F.col("_size") >= min_length).select(*key, "_size", "_d.turned", F.explode(F.sequence(F.lit(0), F.col("_size") - min_length, F.lit(slab))).alias("_from"), "_d.s")
-    # A dash stands before and after each sequence.
-    slabs = slabs.select(*key, "_size", "turned", "_from", F.substring(F.concat(F.lit("-"), "s", F.lit("-")), F.col("_from") + 1, F.lit(slab + min_length + 1)).alias("s"))
-    words = slabs.select(*key, "_size", "turned", "_from", "s", F.explode(F.sequence(F.lit(1), F.least(F.lit(slab), F.length("s") - min_length - 1))).alias("_i"))
-    side = lambda at: F.regexp_replace(F.substring("s", at, F.lit(1)), "[^ACGT]", "-")
-    words = words.select(*key, "_size", "turned", (F.col("_from") + F.col("_i")).alias("at"), F.substring("s", F.col("_i") + 1, F.lit(min_length)).alias("word"),
-                         side(F.col("_i")).alias("before"), side(F.col("_i") + 1 + min_length).alias("after")).where(~F.col("word").rlike("[^ACGT]"))
-
-    def edges(beside: str) -> DataFrame:
-        # Symbols that differ from the one beside; a dash differs from all, itself included.
-        others = F.filter(F.array(*map(F.lit, "ACGT-")), lambda c: (c == "-") | (c != F.col(beside)))
-        one = words.where("not turned").select(*key, "_size", "word", F.col("at").alias("a"), F.explode(others).alias("_other"))
-        two = words.select(*key, "word", "turned", F.col("at").alias("b"), F.col(beside).alias("_other"))
-        # Spark guesses sizes from the stored texts, which are far smaller than their words.
-        return one.join(two.hint("merge"), [*key, "word", "_other"]).where("turned or a < b").select(
-            *key, "_size", "turned", (F.col("b") - F.col("a")).alias("shift"), "a", F.lit(beside == "after").alias("is_end"))
+    whole = records.select(*key, F.translate(F.upper(seq), "U", "T").alias("_s")).distinct().where(F.length("_s") >= min_length)
+    places = whole.select(*key, F.length("_s").alias("_size"), F.explode(repeated_words(F.col("_s"), min_length)).alias("_w"))
+    sides = F.array(F.struct(F.lit(False).alias("is_end"), F.col("_w.before").alias("beside")), F.struct(F.lit(True).alias("is_end"), F.col("_w.after").alias("beside")))
+    words = places.select(*key, "_size", "_w.turned", "_w.at", "_w.word", F.inline(sides))
+    # Symbols that differ from the one beside; no symbol differs from all, itself included.
+    others = F.filter(F.array(*map(F.lit, range(NO_SYMBOL + 1))), lambda c: (c == NO_SYMBOL) | (c != F.col("beside")))
+    one = words.where("not turned").select(*key, "_size", "word", "is_end", F.col("at").alias("a"), F.explode(others).alias("_other"))
+    two = words.select(*key, "word", "is_end", "turned", F.col("at").alias("b"), F.col("beside").cast("int").alias("_other"))
+    # Spark guesses sizes from the stored texts, which can be far smaller than their words.
+    edges = one.join(two.hint("merge"), [*key, "word", "is_end", "_other"]).where("turned or a < b").select(
+        *key, "_size", "turned", (F.col("b") - F.col("a")).alias("shift"), "a", "is_end")
 
     turns = Window.partitionBy(*key, "turned", "shift").orderBy("a", "is_end")
-    found = edges("before").unionByName(edges("after")).withColumn("last", F.lead("a").over(turns)).where("not is_end")
+    found = edges.withColumn("last", F.lead("a").over(turns)).where("not is_end")
     length = F.col("last") - F.col("a") + min_length
     start2 = F.when(F.col("turned"), F.col("_size") - (F.col("a") + F.col("shift")) - length + 2).otherwise(F.col("a") + F.col("shift"))
     return found.select(*key, F.when(F.col("turned"), "inverted").otherwise("direct").alias("kind"), F.col("a").cast("int").alias("start1"),

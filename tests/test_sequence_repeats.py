@@ -1,6 +1,6 @@
 import random
 
-from gearbox.plans.sequences import repeats, sequence_repeats
+from gearbox.plans.sequences import repeats, sequence_repeats, word_places
 
 OTHER = {"A": "T", "C": "G", "G": "C", "T": "A"}
 
@@ -48,3 +48,16 @@ def test_repeats_of_stored_sequences(spark, sf0001):
     rows = sequence_repeats(spark, sf0001)
     assert rows.columns == ["file_id", "record_no", "kind", "start1", "start2", "length"]
     assert rows.where("length < 10 or start1 > start2").count() == 0 < rows.count()
+
+
+def test_only_words_that_stand_again_leave_their_sequence():
+    rnd = random.Random(2)
+    for length in (4, 33, 70):
+        part = "".join(rnd.choices("ACGT", k=length + 1))
+        seq = part + "N" + "".join(rnd.choices("ACGT", k=300)) + part[1:] + "-" + "".join(OTHER[c] for c in reversed(part))
+        turned, at, word, _, _ = word_places(seq, length)
+        strands = seq, "".join(OTHER.get(c, "-") for c in reversed(seq))
+        texts = [strands[t][i - 1:i - 1 + length] for t, i in zip(turned.tolist(), at.tolist())]
+        every = [s[i:i + length] for s in strands for i in range(len(s) - length + 1)]
+        assert sorted(texts) == sorted(w for w in every if set(w) <= set("ACGT") and w in strands[0] and every.count(w) > 1)
+        assert len(set(zip(texts, word.tolist()))) == len(set(texts)) == len(set(word.tolist()))
