@@ -1,12 +1,13 @@
 """Main text of web pages.
 
-A page's markup decides first: where it has an ``article`` or ``main`` element, the text is
-what stands in there.  Pages without one are compared with the page whose URL path is
-nearest on the same host: text lines of the two are aligned by their longest common
-subsequence, and lines that both share are the site's and go.  In either case parts whose
-element or class names them as menus, adverts, forms, comments and so on are left out.  What
-holds an ``article`` or ``main`` is never such a part, save comments and related pages that
-are marked up as articles of their own after the first one.
+Each page is compared with the page whose URL path is nearest on the same host: text lines of
+the two are aligned by their longest common subsequence, and lines that both share are the
+site's and go.  Where a page has an ``article`` or ``main`` element, the text is what stands in
+there, and paragraphs, headings and the like stay in it even if shared, since articles quote one
+another; a site's own lines seldom stand in such elements.  In either case parts whose element
+or class names them as menus, adverts, forms, comments and so on are left out.  What holds an
+``article`` or ``main`` is never such a part, save comments and related pages that are marked
+up as articles of their own after the first one.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ NAMED = re.compile(r"(?:^|[\s_-])(?<!with[_-])(?<!has[_-])(?<!no[_-])(?:ads?|adv
                    r"|breadcrumbs?|footer|masthead|comments?|disqus|replies|newsletter|subscribe|share|social|related|login|search)(?:$|[\s_-])", re.I)
 OTHERS = re.compile(r"(?:^|\s)(?:comments?|disqus|replies|related)(?:$|[\s_-])", re.I)
 CORE = frozenset(("article", "main"))
+PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre table tbody tfoot thead tr".split())
 HOLDERS = frozenset(("div", "section", "ul", "ol", "dl", "table"))
 LABELS = re.compile(r"\s(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 SPACE = re.compile(r"\s+")
@@ -67,19 +69,20 @@ def core_holders(tags: Sequence[re.Match]) -> set[int]:
     return found
 
 
-def page_lines(html: str) -> tuple[list[str], list[bool]]:
-    """The page's text blocks in order, without those marked as beside the text, and whether
-    each stands in an ``article`` or ``main`` element."""
+def page_lines(html: str) -> tuple[list[str], list[int]]:
+    """The page's text blocks in order, without those marked as beside the text, and where each
+    stands: 0 outside any ``article`` or ``main`` element, 1 loose in one, 2 in a paragraph,
+    heading or the like in one."""
     lines: list[str] = []
-    inside: list[bool] = []
+    inside: list[int] = []
     parts: list[str] = []
-    skipped, skip_depth, core_depth, at = "", 0, 0, 0
+    skipped, skip_depth, core_depth, at, prose = "", 0, 0, 0, False
 
     def close() -> None:
         text = SPACE.sub(" ", unescape("".join(parts))).strip()
         if text:
             lines.append(text)
-            inside.append(core_depth > 0)
+            inside.append(1 + prose if core_depth else 0)
         parts.clear()
 
     tags = list(TAG.finditer(html))
@@ -103,6 +106,7 @@ def page_lines(html: str) -> tuple[list[str], list[bool]]:
             parts.append(" ")
         elif name in BLOCKS:
             close()
+            prose = name in PROSE and not ends
         if ends:
             core_depth -= name in ("article", "main") and core_depth > 0
         elif name and name not in VOID:
@@ -148,22 +152,36 @@ def shared_places(own: Sequence[int], other: Sequence[int]) -> list[int]:
     return found[::-1]
 
 
+def site_places(own: Sequence[int], inside: Sequence[int], other: Sequence[int]) -> list[int]:
+    """Places of the lines that a page shares with its neighbour and that are the site's.
+
+    In an article only loose lines are.  Two articles with a paragraph in common may be versions
+    of one text, which tell nothing about the site, and no article consists of the site's lines.
+    """
+    places = shared_places(own, other)
+    if not any(inside):
+        return places
+    loose = [i for i in places if inside[i] == 1]
+    copied = any(inside[i] == 2 for i in places)
+    return [] if copied or len(loose) == sum(map(bool, inside)) else loose
+
+
 def line_hashes(html: Column) -> Column:
-    """Whether the page has an ``article`` or ``main`` with text, and a hash of each line."""
+    """A hash of each line of the page, and where it stands as in ``page_lines``."""
 
-    @F.arrow_udf("struct<marked boolean, lines array<bigint>>")
+    @F.arrow_udf("struct<lines array<bigint>, inside array<tinyint>>")
     def hashed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kind = pa.struct([("marked", pa.bool_()), ("lines", pa.list_(pa.int64()))])
+        kind = pa.struct([("lines", pa.list_(pa.int64())), ("inside", pa.list_(pa.int8()))])
         for batch in batches:
             pages = [page_lines(h.as_py() or "") for h in batch]
-            yield pa.array([{"marked": any(inside), "lines": [xxhash.xxh3_64_intdigest(x) >> 1 for x in lines]} for lines, inside in pages], kind)
+            yield pa.array([{"lines": [xxhash.xxh3_64_intdigest(x) >> 1 for x in lines], "inside": inside} for lines, inside in pages], kind)
 
     return hashed(html)
 
 
 def main_text(html: Column, shared: Column) -> Column:
-    """The page's text, one block a line.  ``shared`` has the places of lines to leave out of
-    pages without an ``article`` or ``main``.  Empty for NULL and for pages without text."""
+    """The page's text, one block a line.  ``shared`` has the places of lines to leave out.
+    Empty for NULL and for pages without text."""
 
     @F.arrow_udf("string")
     def extracted(pages: pa.Array, shared: pa.Array) -> pa.Array:
@@ -172,7 +190,7 @@ def main_text(html: Column, shared: Column) -> Column:
             lines, inside = page_lines(html.as_py() or "")
             drop = set(places.as_py() or ())
             marked = any(inside)
-            texts.append("\n".join(x for i, (x, core) in enumerate(zip(lines, inside)) if (core if marked else i not in drop)))
+            texts.append("\n".join(x for i, (x, core) in enumerate(zip(lines, inside)) if (core or not marked) and i not in drop))
         return pa.array(texts, pa.string())
 
     return extracted(html, shared)
@@ -198,24 +216,24 @@ def with_neighbours(df: DataFrame, order: str, value: str) -> DataFrame:
 
 
 def site_lines(pages: DataFrame) -> DataFrame:
-    """``_row, shared``: the lines that pages without an ``article`` or ``main`` share with the
-    page nearest by URL path on their host."""
+    """``_row, shared``: the places of the site's lines in each page, which it shares with the page
+    nearest by URL path on its host."""
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
     marks = pages.select(F.struct(host.alias("host"), path.alias("path"), F.col("_row")).alias("at"), line_hashes(F.col("html")).alias("own"))
     marks = marks.groupBy("at").agg(F.min("own").alias("own")).withColumn("page", F.struct("at.host", "at.path", "own.lines"))
-    near = with_neighbours(marks, "at", "page").where("not own.marked and size(own.lines) > 0 and at.host <> ''")
+    near = with_neighbours(marks, "at", "page").where("size(own.lines) > 0 and at.host <> ''")
 
     @F.arrow_udf("array<int>")
-    def shared(host: pa.Array, path: pa.Array, own: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
+    def shared(host: pa.Array, path: pa.Array, own: pa.Array, inside: pa.Array, before: pa.Array, after: pa.Array) -> pa.Array:
         found = []
-        for h, p, lines, *beside in zip(*(x.to_pylist() for x in (host, path, own, before, after))):
+        for h, p, lines, core, *beside in zip(*(x.to_pylist() for x in (host, path, own, inside, before, after))):
             same = [x for x in beside if x and x["host"] == h and x["lines"] != lines]  # a copy tells nothing
             alike = lambda x: next((i for i, (a, b) in enumerate(zip(p, x["path"])) if a != b), min(len(p), len(x["path"])))
-            found.append(shared_places(lines, max(same, key=alike)["lines"]) if same else [])
+            found.append(site_places(lines, core, max(same, key=alike)["lines"]) if same else [])
         return pa.array(found, pa.list_(pa.int32()))
 
-    places = shared(F.col("at.host"), F.col("at.path"), F.col("own.lines"), F.col("before"), F.col("after"))
+    places = shared(F.col("at.host"), F.col("at.path"), F.col("own.lines"), F.col("own.inside"), F.col("before"), F.col("after"))
     return near.select("at._row", places.alias("shared")).where("size(shared) > 0")
 
 

@@ -51,3 +51,15 @@ def test_pages_without_markup_lose_what_their_neighbour_has(spark):
         assert (got[102], got[103], got[104]) == ("", "", "Our site")
     spark.conf.set("spark.sql.shuffle.partitions", 8)
     assert extract_text(df.limit(0)).collect() == []
+
+
+def test_articles_lose_what_their_neighbour_has_beside_the_prose(spark):
+    """Pages made up for the test."""
+    page = lambda i, more="": f"<body><p>Our site</p><article><h1>Story {i}</h1><div>Read us on paper</div><p>Body {i}</p>{more}<div>Note {i}</div></article>"
+    rows = [(i, f"http://a.example/{i:03}", page(i)) for i in range(20)]
+    rows += [(i, f"http://b.example/{i:03}", page(i, "<p>Quoted</p>")) for i in range(20, 22)]
+    rows += [(i, f"http://c.example/{i:03}", f"<main>Closed</main><p>{i}</p>") for i in range(22, 24)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(got[i] == f"Story {i}\nBody {i}\nNote {i}" for i in range(20))
+    assert all(got[i] == f"Story {i}\nRead us on paper\nBody {i}\nQuoted\nNote {i}" for i in (20, 21))
+    assert got[22] == got[23] == "Closed"
