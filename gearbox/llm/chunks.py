@@ -24,7 +24,7 @@ class ChunkTable:
     def join(self, chunks: pa.ListArray, separators: Sequence) -> list[pa.Array]:
         """For each kind of value, the values of every list's chunks, joined in order."""
         words = chunks.flatten().dictionary_encode()
-        keys = words.dictionary.to_pylist()
+        keys = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # many times as fast as to_pylist
         new = [k for k in keys if k not in self.known]
         if len(self.known) + len(new) > self.max_entries:
             self.known, new = {}, keys

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from string import punctuation
 
 import numpy as np
@@ -27,6 +29,8 @@ from gearbox.llm.chunks import ChunkTable
 from gearbox.llm.common import in_slices, read, stored, tokenizer_file
 from gearbox.operators.window import group_index
 
+# Letters that neither lower-casing nor composing turns into anything but one letter.
+LATIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 COUNTED = pa.struct([("n_tokens", pa.int64()), ("crcs", pa.list_(pa.int64()))])
 SLOTS = "_length int, _from bigint, _to bigint, _bin bigint, _copies bigint, _start bigint"
 
@@ -49,22 +53,42 @@ class WordTable:
         norms = (spec.get("normalizer") or {}).get("normalizers", [])
         self.any_case = any(n.get("type") == "Lowercase" for n in norms)
         self.special = [t["content"].lower() for t in spec.get("added_tokens", [])]
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.ends = np.array([bool(suffix) and token.endswith(suffix) for token, _ in sorted(self.tokenizer.get_vocab().items(), key=lambda x: x[1])])
         self.table = ChunkTable(self._segment, (pa.binary(),), max_entries=600_000)
 
     def _ids(self, texts: Sequence[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(list(texts), add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _word_ids(self, words: list[str], together: int = 50) -> list[bytes]:
+        """The ids of Latin words, many in a text, which takes half the time of one by one.  Where
+        a word ends is seen from its last token."""
+        found = self.tokenizer.encode_batch_fast([" ".join(words[i:i + together]) for i in range(0, len(words), together)], add_special_tokens=False)
+        ids = np.array(list(chain.from_iterable(e.ids for e in found)), dtype="<u4")
+        ends = (4 * (np.flatnonzero(self.ends[ids]) + 1)).tolist()
+        if len(ends) != len(words):
+            return self._ids(words)
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
     def _segment(self, words: list[str]) -> list[tuple[bytes]]:
         """Words that differ only in closing marks share their letters' ids."""
-        cut = []
+        known, ids, cut, latin, other = self.table.known, {}, [], [], []
         for word in words:
             letters = word.rstrip(punctuation)
-            cut.append((letters, word[len(letters):]) if letters.isalpha() else (word, ""))
-        known = self.table.known
-        ids = {p: known[p][0] for pair in cut for p in pair if p in known}
-        parts = list({p for pair in cut for p in pair if p not in ids})
-        ids.update(zip(parts, self._ids(parts)))
+            plain = letters.isalpha()
+            pair = (letters, word[len(letters):]) if plain else (word, "")
+            cut.append(pair)
+            for part in pair:
+                if part not in ids:
+                    if part in known:
+                        ids[part] = known[part][0]
+                    else:
+                        ids[part] = b""
+                        (latin if plain and part is letters and LATIN(part) else other).append(part)
+        ids.update(zip(latin, self._word_ids(latin)))
+        ids.update(zip(other, self._ids(other)))
         return [(ids[a] + ids[b],) for a, b in cut]
 
     def encode(self, texts: pa.Array) -> list[bytes]:

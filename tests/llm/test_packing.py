@@ -78,3 +78,14 @@ def test_too_long_item_and_empty_table(spark, file):
     with pytest.raises(ValueError):
         plan_bins([(11, 1)], Capacity(10))
     assert packed_documents(spark.createDataFrame([], "doc_id long, text string"), file).collect() == []
+
+
+def test_words_encoded_together_keep_their_own_ids(file):
+    from gearbox.llm.packing import WordTable
+
+    table = WordTable(file)
+    words = ["the", "Überstraße", "x", "naïveté", "INTERNATIONALISATION", "zzyzx", "ÿ"] * 20
+    calls = []
+    plain = table._ids
+    table._ids = lambda texts: calls.append(len(texts)) or plain(texts)
+    assert table._word_ids(words) == plain(words) and table._word_ids([]) == [] and calls == []
