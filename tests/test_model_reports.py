@@ -27,3 +27,8 @@ def test_unrated_items_are_new_to_the_owner(spark, sf0001):
     best = ratings.top_unrated(ratings.fit_als(train), train, items)
     assert best.join(train, ["owner_id", "item_key"]).count() == 0
     assert best.groupBy("owner_id").count().agg({"count": "max"}).first()[0] <= 5
+
+
+def test_topic_mixtures_are_worked_out_once(spark, sf0001):
+    plan = models.complaint_topics(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.split("InMemoryRelation")[0].count("UDF(UDF(") == 1
